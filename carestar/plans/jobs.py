@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.plans import clinical, readings
+from carestar.plans import clinical, dimensions, occurrences, quality, readings, reporting
 from carestar.sources.scan import read_table
 
 
@@ -128,3 +128,160 @@ def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.approx_heavy_patients(*_t(spark, data_dir, "observation"))
+
+
+# Task star reporting ----------------------------------------------------------------------------
+
+STAR = ("dim_person", "dim_task_definition", "fact_task_occurrence", "fact_status_change")
+
+
+def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in STAR}
+
+
+def occurrence_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, t, p = _t(spark, data_dir, "fact_task_occurrence", "dim_task_definition", "dim_person")
+    return reporting.occurrence_detail(o, t, p)
+
+
+def occurrence_detail_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, t, p = _t(spark, data_dir, "fact_task_occurrence", "dim_task_definition", "dim_person")
+    return reporting.occurrence_detail(o, t, p, current_only=False)
+
+
+def person_completion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, t, p = _t(spark, data_dir, "fact_task_occurrence", "dim_task_definition", "dim_person")
+    return reporting.person_completion_time(o, t, p)
+
+
+def person_completion_time_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    o, t, p = _t(spark, data_dir, "fact_task_occurrence", "dim_task_definition", "dim_person")
+    return reporting.person_completion_time(o, t, p, current_only=False)
+
+
+def task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, o = _t(spark, data_dir, "dim_task_definition", "fact_task_occurrence")
+    return reporting.task_summary(t, o)
+
+
+def status_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg, o, t, p = _t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_task_definition",
+                     "dim_person")
+    return reporting.status_audit_trail(lg, o, t, p)
+
+
+def status_audit_trail_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    lg, o, t, p = _t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_task_definition",
+                     "dim_person")
+    return reporting.status_audit_trail(lg, o, t, p, current_only=False)
+
+
+def register_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.register_reporting_views(spark, read_star(spark, data_dir))
+
+
+def task_completion_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.task_completion_by_month(*_t(spark, data_dir, "fact_task_occurrence", "dim_task_definition"))
+
+
+def department_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.department_workload(*_t(spark, data_dir, "fact_task_occurrence", "dim_person"))
+
+
+def overdue_open_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.overdue_open_occurrences(*_t(spark, data_dir, "fact_task_occurrence", "dim_task_definition"))
+
+
+def assignee_history_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.assignee_history_workload(*_t(spark, data_dir, "fact_task_occurrence", "dim_person"))
+
+
+def status_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.status_transition_matrix(*_t(spark, data_dir, "fact_status_change"))
+
+
+def status_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.status_dwell_time(*_t(spark, data_dir, "fact_status_change"))
+
+
+def person_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.person_version_as_of(*_t(spark, data_dir, "dim_person"))
+
+
+# Star maintenance -------------------------------------------------------------------------------
+
+def occurrence_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences.occurrence_measures(*_t(spark, data_dir, "fact_task_occurrence"))
+
+
+def assign_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences.assign_occurrences(*_t(spark, data_dir, "fact_task_occurrence", "dim_person"))
+
+
+def occurrence_schedule_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences.occurrence_schedule_build(*_t(spark, data_dir, "task_change", "fact_task_occurrence"))
+
+
+def status_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences.status_log_append(
+        *_t(spark, data_dir, "status_event", "fact_status_change", "fact_task_occurrence", "dim_person"))
+
+
+def occurrence_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences.occurrence_status_refresh(*_t(spark, data_dir, "fact_task_occurrence", "fact_status_change"))
+
+
+def person_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.person_dimension_refresh(*_t(spark, data_dir, "dim_person", "person_change"))
+
+
+def task_definition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.task_definition_refresh(*_t(spark, data_dir, "dim_task_definition", "task_change"))
+
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.assign_surrogate_keys(*_t(spark, data_dir, "person_change", "dim_person"))
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+def _stored(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n) for n in (names or quality.STORED)}
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(_stored(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(_stored(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_stored(spark, data_dir))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_domains(_stored(spark, data_dir, ["dim_person", "dim_task_definition"]))
+
+
+def check_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_predicates(
+        _stored(spark, data_dir, ["dim_task_definition", "fact_task_occurrence", "fact_status_change"]))
+
+
+def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = [n for n in quality.STORED if n != "fact_status_change"]
+    return quality.check_lengths(_stored(spark, data_dir, names))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_report(_stored(spark, data_dir))
+
+
+def person_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.person_history_integrity(*_t(spark, data_dir, "dim_person"))
+
+
+def status_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.status_log_integrity(*_t(spark, data_dir, "fact_status_change"))
