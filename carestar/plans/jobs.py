@@ -285,3 +285,29 @@ def person_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_log_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.status_log_integrity(*_t(spark, data_dir, "fact_status_change"))
+
+
+# Loading ----------------------------------------------------------------------------------------
+
+def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of every declared table read with its schema."""
+    from carestar.sources.scan import typed_scan_report
+
+    return typed_scan_report(spark, data_dir)
+
+
+def clinical_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the clinical tables as one batch and append them to a fresh store, or report why not."""
+    from carestar.sources.load import clinical_batch_load as load
+
+    return load(spark, data_dir)
+
+
+def assign_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows, exactly as stored, with a repeatable content-derived ``row_uuid``."""
+    from carestar.functions.ids import content_uuid
+    from carestar.plans.readings import OBSERVATION_COLUMNS
+    from carestar.sources.scan import read_raw
+
+    obs = read_raw(spark, data_dir, "observation")
+    return obs.select(*OBSERVATION_COLUMNS, content_uuid(*OBSERVATION_COLUMNS).alias("row_uuid"))
