@@ -311,3 +311,17 @@ def assign_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     obs = read_raw(spark, data_dir, "observation")
     return obs.select(*OBSERVATION_COLUMNS, content_uuid(*OBSERVATION_COLUMNS).alias("row_uuid"))
+
+
+# Networks ---------------------------------------------------------------------------------------
+
+def care_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import networks
+
+    return networks.care_network_components(*_t(spark, data_dir, "encounter"))
+
+
+def patient_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import networks
+
+    return networks.patient_duplicate_groups(*_t(spark, data_dir, "patient"))

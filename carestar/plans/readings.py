@@ -41,11 +41,20 @@ def observation_monitoring_sessions(observation: DataFrame, gap_minutes: int = 3
     return sessions.select("patient_id", "session_start", "session_end", F.col("rows").alias("readings"))
 
 
-def approx_monthly_active_patients(encounter: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct patients with a dated visit per month (HyperLogLog++, relative sd ``rsd``)."""
+def approx_monthly_active_patients(encounter: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct patients with a dated visit per month.
+
+    Uses the DataSketches HyperLogLog aggregate: a compact binary sketch per
+    month and task, merged after the shuffle.  With ``lg_config_k = 16`` the
+    relative standard error is about 0.4%, so the 2% error bound sits at five
+    standard errors; small months are counted exactly by the sketch's list
+    mode.  Sketches are mergeable, so stored monthly sketches can be unioned
+    later without rescanning visits.
+    """
     dated = encounter.where(F.col("encounter_date").isNotNull())
+    sketch = F.hll_sketch_agg("patient_id", lg_config_k)
     return dated.groupBy(month_text("encounter_date").alias("month")).agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("patients_estimate"))
 
 
 def approx_vital_quantiles(observation: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -122,3 +122,43 @@ def test_content_uuid_laws(spark):
     assert len({next(iter(v)) for v in by_row.values()}) == len(by_row)
     import re
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", r.u) for r in out)
+
+
+def _union_find(edges, nodes):
+    parent = {n: n for n in nodes}
+    for a, b in edges:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for n in parent:
+        groups.setdefault(find(n), []).append(n)
+    return {n: min(g) for g in groups.values() for n in g}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_connected_components_match_union_find(spark, seed):
+    from carestar.operators.graph import connected_components
+
+    rnd = random.Random(seed)
+    names = [f"n{i:03d}" for i in range(300)]
+    edges = [(rnd.choice(names), rnd.choice(names)) for _ in range(220)]
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]  # a long chain
+    edges += [("hub", f"h{i:03d}") for i in range(80)]  # one node with many neighbours
+    edges += [("x", "x")]
+    nodes = names + ["lonely", "x"]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in
+           connected_components(df, spark.createDataFrame([(n,) for n in nodes], "node string")).collect()}
+    want = _union_find([(a, b) for a, b in edges if a != b], nodes)
+    assert got == want
