@@ -325,3 +325,48 @@ def patient_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.plans import networks
 
     return networks.patient_duplicate_groups(*_t(spark, data_dir, "patient"))
+
+
+# Streaming --------------------------------------------------------------------------------------
+
+def _stream_out(spark: SparkSession, name: str) -> str:
+    from carestar.session import scratch_dir
+
+    return scratch_dir(spark, name)
+
+
+def observation_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly reading counts maintained by a stream over the observation files."""
+    from carestar.streaming import jobs as streams
+
+    out = _stream_out(spark, "hourly-counts")
+    streams.run_to_completion(streams.hourly_reading_counts(spark, data_dir, out))
+    return streams.final_result(spark, out, streams.HOURLY_SCHEMA)
+
+
+def encounter_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-patient newest-visit table maintained by a stream over the encounter files."""
+    from carestar.streaming import jobs as streams
+
+    out = _stream_out(spark, "latest-visit")
+    streams.run_to_completion(streams.latest_visit_per_patient(spark, data_dir, out))
+    return streams.final_result(spark, out, streams.LATEST_SCHEMA).select("patient_id", "encounter_date", "status")
+
+
+def observation_monitoring_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring sessions maintained by a stream over the observation files."""
+    from carestar.streaming import jobs as streams
+
+    out = _stream_out(spark, "sessions")
+    streams.run_to_completion(streams.monitoring_sessions(spark, data_dir, out))
+    return streams.final_result(spark, out, streams.SESSION_SCHEMA)
+
+
+def status_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions appended to the log by a stream over the raw status-event files."""
+    from carestar.streaming import jobs as streams
+
+    log, occ, person = _t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_person")
+    out = _stream_out(spark, "status-ingest")
+    streams.run_to_completion(streams.status_event_ingest(spark, data_dir, log, occ, person, out))
+    return streams.appended_rows(spark, out)
