@@ -370,3 +370,17 @@ def status_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_out(spark, "status-ingest")
     streams.run_to_completion(streams.status_event_ingest(spark, data_dir, log, occ, person, out))
     return streams.appended_rows(spark, out)
+
+
+# Models -----------------------------------------------------------------------------------------
+
+def overdue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import models
+
+    return models.overdue_risk_model(*_t(spark, data_dir, "fact_task_occurrence", "dim_task_definition"))
+
+
+def visit_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import models
+
+    return models.visit_cancellation_model(*_t(spark, data_dir, "encounter", "patient"))
