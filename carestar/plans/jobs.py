@@ -384,3 +384,39 @@ def visit_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.plans import models
 
     return models.visit_cancellation_model(*_t(spark, data_dir, "encounter", "patient"))
+
+
+# Generation and the nightly refresh -------------------------------------------------------------
+
+def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Generate clinical tables as large as those in ``data_dir`` and check them against the declared rules.
+
+    Returns ``table_name, rows, violations`` per generated table; generated
+    tables are valid, so violations are 0.
+    """
+    from pyspark.sql import functions as F
+
+    from carestar.sources.generate import generate_clinical
+    from carestar.sources.load import CLINICAL
+
+    sizes = {name: read_table(spark, data_dir, name).count() for name in CLINICAL}
+    tables = generate_clinical(spark, sizes, seed=seed)
+    violations = quality._union(
+        quality.row_rule_violations(tables, {quality.NOT_NULL, quality.LENGTH})
+        + quality.unique_violations(tables) + quality.reference_violations(tables), spark)
+    counts = violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in tables.items()]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.join(counts, "table_name", "left").select(
+        "table_name", "rows", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
+def task_star_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the nightly star refresh into new snapshots; returns rows per snapshot."""
+    from carestar.plans import refresh
+    from carestar.session import scratch_dir
+
+    return refresh.task_star_refresh(spark, data_dir, out_dir or scratch_dir(spark, "star-refresh"))
