@@ -20,12 +20,13 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
 def pressure_parts(value) -> tuple[Column, Column]:
-    """Systolic and diastolic integers of a pressure text, or NULLs."""
+    """Systolic and diastolic integers of a pressure text, or NULLs (both, if either does not fit)."""
     squeezed = F.regexp_replace(F.col(value) if isinstance(value, str) else value, " ", "")
-    ok = squeezed.rlike(PRESSURE_PATTERN)
-    systolic = F.when(ok, F.regexp_extract(squeezed, PRESSURE_PATTERN, 1).try_cast("int"))
-    diastolic = F.when(ok, F.regexp_extract(squeezed, PRESSURE_PATTERN, 2).try_cast("int"))
-    return systolic, diastolic
+    shaped = squeezed.rlike(PRESSURE_PATTERN)
+    high = F.regexp_extract(squeezed, PRESSURE_PATTERN, 1).try_cast("int")
+    low = F.regexp_extract(squeezed, PRESSURE_PATTERN, 2).try_cast("int")
+    ok = shaped & high.isNotNull() & low.isNotNull()
+    return F.when(ok, high), F.when(ok, low)
 
 
 def number_value(value) -> Column:

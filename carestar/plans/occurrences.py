@@ -121,41 +121,36 @@ def status_log_append(status_event: DataFrame, log: DataFrame, occurrence: DataF
     Per occurrence the state starts at its last logged row; events not later
     than that row are stale.  The rest are replayed in ``changed_at, event_id``
     order: repeating the present status is dropped, as is anything after
-    completion.  The window is per occurrence, whose history is bounded by its
-    status workflow.  Replaying the same batch against the extended log yields
-    nothing.
+    completion.  Because a dropped event always repeats the present status,
+    the status before an event is simply the previous event's (or the logged
+    one), so one window pass replays the whole batch.  The window is per
+    occurrence, whose history is bounded by its status workflow.  Replaying
+    the same batch against the extended log yields nothing.
     """
     good, _ = resolve_events(status_event, occurrence)
     last = latest_by(log, ["occurrence_key"], ["changed_at", "change_key"], ["to_status_key"]).select(
         "occurrence_key", F.col("changed_at").alias("_seed_at"), F.col("to_status_key").alias("_seed_status"))
     fresh = good.join(last, "occurrence_key", "left").where(
         F.col("_seed_at").isNull() | (F.col("changed_at") > F.col("_seed_at")))
-    seeds = last.join(fresh.select("occurrence_key").distinct(), "occurrence_key", "left_semi").select(
-        "occurrence_key", F.lit(None).cast("long").alias("event_id"), F.col("_seed_at").alias("changed_at"),
-        F.col("_seed_status").alias("to_status_key"), F.lit(True).alias("_seed"))
-    seq = fresh.select("occurrence_key", "event_id", "changed_at", "to_status_key", F.lit(False).alias("_seed"))
-    w = Window.partitionBy("occurrence_key").orderBy(F.col("_seed").desc(), "changed_at", "event_id")
-    replay = seq.unionByName(seeds).withColumn("_prev", F.lag("to_status_key").over(w)).withColumn(
-        "_done_before",
-        F.max(F.when(F.col("to_status_key") == COMPLETED, 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)))
-    kept_ids = replay.where(
-        ~F.col("_seed")
-        & (F.col("_prev").isNull() | (F.col("_prev") != F.col("to_status_key")))
-        & (F.coalesce(F.col("_done_before"), F.lit(0)) == 0)
-    ).select("event_id", F.col("_prev").alias("from_status_key"))
-    kept = fresh.join(kept_ids, "event_id", "inner")
+    w = Window.partitionBy("occurrence_key").orderBy("changed_at", "event_id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    present = F.coalesce(F.lag("to_status_key").over(w), F.col("_seed_status"))
+    done_before = F.coalesce(F.max((F.col("to_status_key") == COMPLETED).cast("int")).over(before), F.lit(0)) == 1
+    replay = fresh.withColumn("from_status_key", present).withColumn(
+        "_done", done_before | F.coalesce(F.col("_seed_status") == COMPLETED, F.lit(False)))
+    kept = replay.where(
+        ~F.col("_done") & (F.col("from_status_key").isNull() | (F.col("from_status_key") != F.col("to_status_key"))))
 
     versions = dim_person.select(F.col("person_id").alias("_pid"), "person_key", "effective_date", "expiry_date")
     day = F.to_date("changed_at")
-    who = kept.select("event_id", "person_id", day.alias("_day")).join(
+    carried = ["event_id", "occurrence_key", "task_definition_key", "from_status_key", "to_status_key", "changed_at",
+               "change_reason"]
+    who = kept.select(*carried, "person_id").join(
         versions,
-        (F.col("person_id") == F.col("_pid")) & (F.col("_day") >= F.col("effective_date"))
-        & (F.col("_day") <= F.col("expiry_date")),
-        "inner",
-    ).groupBy("event_id").agg(F.max("person_key").alias("changed_by_person_key"))
-    out = kept.join(who, "event_id", "left")
-    return out.select(
+        (F.col("person_id") == F.col("_pid")) & (day >= F.col("effective_date")) & (day <= F.col("expiry_date")),
+        "left",
+    ).groupBy(*carried).agg(F.max("person_key").alias("changed_by_person_key"))
+    return who.select(
         "event_id", "occurrence_key", "task_definition_key", "changed_by_person_key", "from_status_key",
         "to_status_key", date_key("changed_at").alias("change_date_key"), "changed_at", "change_reason",
     )
