@@ -91,3 +91,29 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, slice_secon
         .select(key, "session_start", "session_end", F.col("rows").cast("long").alias("rows"))
     )
     return final.unionByName(stitched)
+
+
+def previous_event(df: DataFrame, key: str, ts: str, tie: str, carry: list[str], slice_seconds: int = 86_400,
+                   prefix: str = "prev_") -> DataFrame:
+    """Each row with the previous row of its key in ``(ts, tie)`` order: ``prefix + ts`` and ``prefix + c``.
+
+    The lag runs inside ``(key, time slice)`` windows.  A slice's first row
+    takes its predecessor from the last row of the key's nearest earlier
+    non-empty slice: one aggregated row per slice, lagged per key, so that
+    step is bounded by the number of slices a key spans, not by its rows.
+    Rows with a NULL key or timestamp are dropped; the first row of a key has
+    NULL predecessor columns.
+    """
+    width = slice_seconds * MICROS_PER_SECOND
+    fields = [ts, tie] + list(carry)
+    base = (df.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
+            .withColumn("_slice", F.floor(epoch_micros(ts) / F.lit(width)).cast("long")))
+    w = Window.partitionBy(key, "_slice").orderBy(ts, tie)
+    local = base.withColumn("_prev", F.lag(F.struct(*fields)).over(w))
+    ends = base.groupBy(key, "_slice").agg(F.max(F.struct(*fields)).alias("_last"))
+    ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))).select(
+        key, "_slice", "_before")
+    joined = local.join(ends, [key, "_slice"], "left").withColumn(
+        "_p", F.when(F.col("_prev").isNull(), F.col("_before")).otherwise(F.col("_prev")))
+    out = joined.select(*df.columns, *[F.col(f"_p.{c}").alias(f"{prefix}{c}") for c in [ts] + list(carry)])
+    return out

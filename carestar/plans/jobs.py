@@ -420,3 +420,30 @@ def task_star_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     from carestar.session import scratch_dir
 
     return refresh.task_star_refresh(spark, data_dir, out_dir or scratch_dir(spark, "star-refresh"))
+
+
+# Pathways and trends ----------------------------------------------------------------------------
+
+def practitioner_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import pathways
+
+    return pathways.practitioner_handovers(*_t(spark, data_dir, "encounter"))
+
+
+def medication_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import pathways
+
+    return pathways.medication_switches(*_t(spark, data_dir, "medication_request"))
+
+
+def patient_vital_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import pathways
+
+    return pathways.patient_vital_trends(*_t(spark, data_dir, "observation"))
+
+
+def occurrence_reopen_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from carestar.plans import pathways
+
+    return pathways.occurrence_reopen_report(
+        *_t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_task_definition"))

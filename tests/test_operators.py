@@ -162,3 +162,24 @@ def test_connected_components_match_union_find(spark, seed):
            connected_components(df, spark.createDataFrame([(n,) for n in nodes], "node string")).collect()}
     want = _union_find([(a, b) for a, b in edges if a != b], nodes)
     assert got == want
+
+
+@pytest.mark.parametrize("slice_seconds", [3600, 86400, 30 * 86400])
+def test_previous_event_matches_brute_force(spark, slice_seconds):
+    from carestar.operators.timeline import previous_event
+
+    rnd = random.Random(17)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 2 else rnd.choice(["a", "b", None])
+        t = None if i % 41 == 0 else T0 + dt.timedelta(hours=rnd.randint(0, 24 * 90))
+        rows.append((f"r{i:03d}", key, t, rnd.choice(["x", "y", "z"])))
+    rows += [("t1", "a", T0, "x"), ("t2", "a", T0, "y")]
+    df = spark.createDataFrame(rows, "id string, k string, ts timestamp_ntz, v string")
+    got = {r.id: (r.prev_ts, r.prev_v) for r in previous_event(df, "k", "ts", "id", ["v"], slice_seconds).collect()}
+    want = {}
+    live = sorted([r for r in rows if r[1] is not None and r[2] is not None], key=lambda r: (r[1], r[2], r[0]))
+    for i, r in enumerate(live):
+        p = live[i - 1] if i and live[i - 1][1] == r[1] else None
+        want[r[0]] = (p[2], p[3]) if p else (None, None)
+    assert got == want
