@@ -104,47 +104,58 @@ def read_committed(spark: SparkSession, store: str, name: str) -> DataFrame:
     return conform(rows.join(F.broadcast(commits.select("batch_id")), "batch_id", "left_semi"), t)
 
 
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this load wrote in the same run (an uncommitted staging partition)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def validated_append(spark: SparkSession, batch: dict[str, DataFrame], store: str, batch_key: str,
                      now: _dt.datetime) -> DataFrame:
     """Validate a multi-table batch and append all of it or nothing.
 
     Returns the violations (empty when the batch was appended).  The batch is
-    conformed (UUIDs lower-cased), defaults fill omitted columns, and it is
-    checked for required columns, widths, key repeats (within the batch and
-    against stored rows) and references (resolved against the batch plus the
-    stored parents).  The checked rows are materialised first, so the rows
-    written are exactly the rows checked.
+    conformed (UUIDs lower-cased) and defaults fill omitted columns.  Each
+    table is then staged once under its ``batch_id=`` folder, invisible to
+    ``read_committed`` until the commit marker exists, and the staged files are
+    what gets checked: required columns, widths, key repeats (within the batch
+    and against committed rows) and references (resolved against the batch
+    plus the committed parents).  With no violation the marker commits all
+    tables at once; otherwise the staging folders written here are removed.
+    A rerun of a committed batch appends nothing.
     """
     from carestar.plans import quality
-    from carestar.session import checkpoint_dir
 
-    checkpoint_dir(spark)
-    prepared = {name: conform(apply_defaults(df, name, now), name).checkpoint(eager=True)
-                for name, df in batch.items()}
-    stored = {name: read_committed(spark, store, name) for name in batch}
-    combined = {name: prepared[name].unionByName(stored[name]) for name in batch}
-    marker = f"{store.rstrip('/')}/_commits"
+    root = store.rstrip("/")
+    marker = f"{root}/_commits"
     commits = committed_batches(spark, store)
     if commits is not None and commits.where(F.col("batch_id") == batch_key).limit(1).count() > 0:
         return spark.createDataFrame([], quality.VIOLATION_SCHEMA)
 
-    parts = quality.row_rule_violations(prepared, {quality.NOT_NULL, quality.LENGTH})
+    stored = {name: read_committed(spark, store, name) for name in batch}
+    staged_paths = {name: f"{root}/{name}/batch_id={batch_key}" for name in batch}
+    for name, df in batch.items():
+        conform(apply_defaults(df, name, now), name).write.mode("overwrite").parquet(staged_paths[name])
+    staged = {name: spark.read.schema(SPECS[name].schema).parquet(staged_paths[name]) for name in batch}
+    combined = {name: staged[name].unionByName(stored[name]) for name in batch}
+
+    parts = quality.row_rule_violations(staged, {quality.NOT_NULL, quality.LENGTH})
     parts += quality.reference_violations(combined)
     parts += quality.unique_violations(combined)
-    keys = {name: prepared[name].select(F.col(SPECS[name].key).cast("string").alias("row_key")).distinct()
-            for name in batch}
     violations = quality._union(parts, spark)
-    # Only rows of this batch are reported; stored rows were valid when they were appended.
-    own = None
-    for name, k in keys.items():
-        part = violations.where(F.col("table_name") == name).join(k, "row_key", "left_semi").select(
+    # Only rows of this batch are reported; committed rows were valid when they were appended.
+    own = violations if commits is None else None
+    for name in batch if commits is not None else []:
+        keys = staged[name].select(F.col(SPECS[name].key).cast("string").alias("row_key")).distinct()
+        part = violations.where(F.col("table_name") == name).join(keys, "row_key", "left_semi").select(
             "table_name", "rule", "row_key")
         own = part if own is None else own.unionByName(part)
     own = own.checkpoint(eager=True)
     if own.limit(1).count() > 0:
+        for path in staged_paths.values():
+            _delete_own(spark, path)
         return own
-    for name, df in prepared.items():
-        df.write.mode("overwrite").parquet(f"{store.rstrip('/')}/{name}/batch_id={batch_key}")
     spark.createDataFrame([(batch_key, now)], "batch_id string, committed_at timestamp_ntz").write.mode(
         "append").parquet(marker)
     return own

@@ -11,8 +11,8 @@ of adding to it.
   (late rows included, however late) are recounted from the stored readings.
 * ``latest_visit_per_patient`` - a per-patient table of the newest visit, kept
   by Spark's streaming aggregation state and upserted per batch.
-* ``monitoring_sessions`` - sessions of readings; patients touched by a batch
-  get their sessions rebuilt, so late readings may join or merge sessions.
+* ``monitoring_sessions`` - sessions of readings; the sessions around a
+  batch's new readings are rebuilt, so late readings may join or merge them.
 * ``status_event_ingest`` - raw status events validated and appended to the
   transition log with new change keys; replays append nothing.
 
@@ -50,6 +50,7 @@ SEEN_SCHEMA = T.StructType([
     T.StructField("patient_id", T.StringType()),
     T.StructField("observation_type", T.StringType()),
     T.StructField("recorded_at", T.TimestampNTZType()),
+    T.StructField("month", T.DateType()),
 ])
 LATEST_SCHEMA = T.StructType([
     T.StructField("patient_id", T.StringType()),
@@ -89,14 +90,21 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
 
 
 def _fresh_readings(batch: DataFrame, seen_root: str, batch_id: int) -> DataFrame:
-    """Readings of this batch not seen in any earlier batch; written to the seen store."""
+    """Readings of this batch not seen in any earlier batch; written to the seen store.
+
+    The store is partitioned by month.  A redelivered copy has its original's
+    timestamp, so only the months this batch touches are compared, and the
+    semi-join on the partition column lets Spark prune the other months.
+    """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["id"]).select("id", "patient_id", norm_text("type").alias("observation_type"),
-                                              "recorded_at")
-    prior = store.read_batches(spark, seen_root, SEEN_SCHEMA, before=batch_id)
-    fresh = rows.join(prior.select("id"), "id", "left_anti")
-    store.append_batch(fresh, seen_root, batch_id)
-    return spark.read.schema(SEEN_SCHEMA).parquet(f"{seen_root.rstrip('/')}/batch_id={batch_id}")
+    rows = batch.dropDuplicates(["id"]).select(
+        "id", "patient_id", norm_text("type").alias("observation_type"), "recorded_at",
+        F.trunc("recorded_at", "month").alias("month"))
+    months = rows.select("month").distinct()
+    prior = store.read_batches(spark, seen_root, SEEN_SCHEMA, before=batch_id).join(months, "month", "left_semi")
+    fresh = rows.join(prior.select("id", "month"), ["id", "month"], "left_anti")
+    store.append_batch(fresh, seen_root, batch_id, partition_by=["month"])
+    return store.read_batches(spark, seen_root, SEEN_SCHEMA, only=batch_id)
 
 
 def hourly_reading_counts(spark: SparkSession, source: str, out_dir: str,
@@ -142,19 +150,38 @@ def latest_visit_per_patient(spark: SparkSession, source: str, out_dir: str,
 
 def monitoring_sessions(spark: SparkSession, source: str, out_dir: str, gap_minutes: int = 30,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Start the sessions stream; sessions of patients touched by a batch are rebuilt."""
+    """Start the sessions stream; only sessions near a batch's new readings are rebuilt.
+
+    A new reading at ``t`` can change only sessions that come within the gap
+    of ``t``.  Per patient the rebuild window is ``[first new - gap, last new +
+    gap]``, widened to the stored sessions it overlaps; sessions outside it are
+    separated from every reading inside by more than the gap, so they stay.
+    """
     seen_root, result_root = f"{out_dir}/readings", f"{out_dir}/result"
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = _fresh_readings(batch, seen_root, batch_id)
-        touched = fresh.select("patient_id").distinct()
-        seen = store.read_batches(s, seen_root, SEEN_SCHEMA, through=batch_id).join(touched, "patient_id",
-                                                                                    "left_semi")
+        bounds = fresh.groupBy("patient_id").agg((F.min("recorded_at") - gap).alias("_lo"),
+                                                 (F.max("recorded_at") + gap).alias("_hi"))
+        previous = store.read_latest(s, result_root, SESSION_SCHEMA, before=batch_id)
+        near = previous.join(bounds, "patient_id", "inner").where(
+            (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")))
+        window = bounds.join(near.groupBy("patient_id").agg(F.min("session_start").alias("_s"),
+                                                            F.max("session_end").alias("_e")), "patient_id", "left")
+        window = window.select("patient_id", F.least("_lo", F.coalesce("_s", "_lo")).alias("_lo"),
+                               F.greatest("_hi", F.coalesce("_e", "_hi")).alias("_hi"))
+        months = window.select("patient_id", F.explode(F.sequence(
+            F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        seen = (store.read_batches(s, seen_root, SEEN_SCHEMA, through=batch_id)
+                .join(months, ["patient_id", "month"], "left_semi")
+                .join(window, "patient_id", "inner")
+                .where(F.col("recorded_at").between(F.col("_lo"), F.col("_hi"))))
         rebuilt = gap_sessions(seen, "patient_id", "recorded_at", gap_minutes * 60).select(
             "patient_id", "session_start", "session_end", F.col("rows").alias("readings"))
-        previous = store.read_latest(s, result_root, SESSION_SCHEMA, before=batch_id)
-        kept = previous.join(touched, "patient_id", "left_anti")
+        kept = previous.join(near.select("patient_id", "session_start"), ["patient_id", "session_start"],
+                             "left_anti")
         store.write_version(kept.unionByName(rebuilt), result_root, batch_id)
 
     stream = table_stream(spark, source, "observation", max_files_per_trigger)

@@ -46,22 +46,30 @@ def _numbered_children(spark: SparkSession, root: str, prefix: str) -> list[int]
     return sorted(out)
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
-                 through: int | None = None) -> DataFrame:
-    """Rows of the committed batches with id ``< before`` (or ``<= through``)."""
+                 through: int | None = None, only: int | None = None) -> DataFrame:
+    """Rows of the committed batches with id ``< before``, ``<= through`` or ``== only``.
+
+    Folder partitions inside a batch (such as ``day=``) come back as columns.
+    """
     ids = _numbered_children(spark, root, "batch_id")
     if before is not None:
         ids = [i for i in ids if i < before]
     if through is not None:
         ids = [i for i in ids if i <= through]
+    if only is not None:
+        ids = [i for i in ids if i == only]
     if not ids:
         return spark.createDataFrame([], schema)
     paths = [f"{root.rstrip('/')}/batch_id={i}" for i in ids]
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
