@@ -323,3 +323,13 @@ SPECS: dict[str, TableSpec] = {t.name: t for t in CLINICAL_TABLES + STAR_TABLES
 
 def spec(name: str) -> TableSpec:
     return SPECS[name]
+
+
+def describe_model(spark):
+    """Table and column descriptions of the declared model, one row per described item."""
+    rows = []
+    for t in SPECS.values():
+        if t.comment:
+            rows.append((t.name, None, t.comment))
+        rows += [(t.name, c.name, c.comment) for c in t.columns if c.comment]
+    return spark.createDataFrame(rows, "table_name string, column_name string, description string")
