@@ -401,7 +401,7 @@ def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42) -
 
     sizes = {name: read_table(spark, data_dir, name).count() for name in CLINICAL}
     tables = generate_clinical(spark, sizes, seed=seed)
-    violations = quality._union(
+    violations = quality.union_all(
         quality.row_rule_violations(tables, {quality.NOT_NULL, quality.LENGTH})
         + quality.unique_violations(tables) + quality.reference_violations(tables), spark)
     counts = violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))

@@ -57,7 +57,8 @@ def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
     return Pipeline(stages=idx + [ohe, vec, lr])
 
 
-def _probability(scored: DataFrame) -> F.Column:
+def _probability() -> F.Column:
+    """Probability of the positive class from Spark ML's probability vector."""
     return vector_to_array("probability")[1]
 
 
@@ -106,7 +107,7 @@ def overdue_risk_scores(occurrence: DataFrame, task: DataFrame, train_before: _d
     model = _pipeline(["lead_bucket", "cadence", "priority"],
                       ["lead_days", "log_max_occurrences", "occurrence_index"] + rates).fit(train)
     scored = model.transform(feats)
-    return scored.select("occurrence_key", _probability(scored).alias("late_probability"), "label", "due_date")
+    return scored.select("occurrence_key", _probability().alias("late_probability"), "label", "due_date")
 
 
 def overdue_risk_model(occurrence: DataFrame, task: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def visit_cancellation_scores(encounter: DataFrame, patient: DataFrame, holdout_
         feats.where(past))
     scored = model.transform(feats)
     return scored.select("id", "patient_id", "encounter_date", "status",
-                         _probability(scored).alias("cancel_probability"), "label")
+                         _probability().alias("cancel_probability"), "label")
 
 
 def visit_cancellation_model(encounter: DataFrame, patient: DataFrame) -> DataFrame:

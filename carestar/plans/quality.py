@@ -95,7 +95,7 @@ def reference_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
     return out
 
 
-def _union(parts: list[DataFrame], spark) -> DataFrame:
+def union_all(parts: list[DataFrame], spark) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], VIOLATION_SCHEMA)
     out = parts[0]
@@ -109,35 +109,35 @@ def _spark(tables):
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(row_rule_violations(tables, {NOT_NULL}), _spark(tables))
+    return union_all(row_rule_violations(tables, {NOT_NULL}), _spark(tables))
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(unique_violations(tables), _spark(tables))
+    return union_all(unique_violations(tables), _spark(tables))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     parts = reference_violations(tables) + row_rule_violations(tables, {REFERENCE})
-    return _union(parts, _spark(tables))
+    return union_all(parts, _spark(tables))
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(row_rule_violations(tables, {DOMAIN}), _spark(tables))
+    return union_all(row_rule_violations(tables, {DOMAIN}), _spark(tables))
 
 
 def check_predicates(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(row_rule_violations(tables, {CHECK}), _spark(tables))
+    return union_all(row_rule_violations(tables, {CHECK}), _spark(tables))
 
 
 def check_lengths(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union(row_rule_violations(tables, {LENGTH}), _spark(tables))
+    return union_all(row_rule_violations(tables, {LENGTH}), _spark(tables))
 
 
 def all_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of every declared rule; per-row rules share one scan per table."""
     parts = (row_rule_violations(tables, {NOT_NULL, DOMAIN, CHECK, LENGTH, REFERENCE})
              + unique_violations(tables) + reference_violations(tables))
-    return _union(parts, _spark(tables))
+    return union_all(parts, _spark(tables))
 
 
 def violation_counts(violations: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def validated_append(spark: SparkSession, batch: dict[str, DataFrame], store: st
     parts = quality.row_rule_violations(staged, {quality.NOT_NULL, quality.LENGTH})
     parts += quality.reference_violations(combined)
     parts += quality.unique_violations(combined)
-    violations = quality._union(parts, spark)
+    violations = quality.union_all(parts, spark)
     # Only rows of this batch are reported; committed rows were valid when they were appended.
     own = violations if commits is None else None
     for name in batch if commits is not None else []:
