@@ -45,3 +45,8 @@ def date_key(value) -> Column:
 def month_text(value) -> Column:
     """``yyyy-MM`` label of a date or timestamp."""
     return F.date_format(_col(value), "yyyy-MM")
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal built from its text, so no session or process time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -2,7 +2,7 @@
 
 Each function takes the stored dimension and a batch and returns the whole new
 dimension; writing it to a new snapshot path (never over its input) is the
-caller's step, see ``plans.snapshots``.  Replaying a batch gives the same
+caller's step, see ``plans.refresh``.  Replaying a batch gives the same
 dimension again.
 """
 
@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestar.functions.dates import OPEN_END, date_key
+from carestar.functions.dates import OPEN_END, date_key, ntz_literal
 from carestar.operators.keys import dense_keys, max_key
 from carestar.operators.latest import latest_by
 from carestar.sources.schema import CADENCES, PRIORITIES, SPECS
@@ -106,7 +106,7 @@ def person_dimension_refresh(dim_person: DataFrame, person_change: DataFrame, no
       keys after the stored maximum, in ``person_id, effective_date`` order.
       ``updated_on`` moves to ``now`` on every row whose values changed.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     batch = latest_by(person_change.distinct(), ["person_id", "effective_date"], PERSON_ATTRS)
     batch = batch.select("person_id", "effective_date", *[F.col(a).alias(f"c_{a}") for a in PERSON_ATTRS])
 
@@ -200,7 +200,7 @@ def task_definition_refresh(dim_task: DataFrame, task_change: DataFrame, now: _d
     codes get keys after the stored maximum in code order, with priority
     'normal' and active true when NULL.
     """
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     w = winning_task_changes(task_change).select("task_code", *[F.col(a).alias(f"c_{a}") for a in TASK_ATTRS])
     s = dim_task.select("task_definition_key", "task_code", *TASK_ATTRS, "created_on", "updated_on")
     matched = s.join(w, "task_code", "left")

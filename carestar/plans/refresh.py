@@ -24,7 +24,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.functions.dates import CALENDAR_END, CALENDAR_START, date_key
+from carestar.functions.dates import CALENDAR_END, CALENDAR_START, date_key, ntz_literal
 from carestar.operators.keys import dense_keys, max_key
 from carestar.operators.latest import latest_by
 from carestar.plans import dimensions, occurrences
@@ -42,7 +42,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def schedule_rows(planned: DataFrame, dim_task: DataFrame, occurrence: DataFrame, now: _dt.datetime) -> DataFrame:
     """Fact rows for newly scheduled occurrences, keyed after the stored maximum."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     task_keys = latest_by(dim_task, ["task_code"], ["task_definition_key"])
     keyed = dense_keys(planned.join(task_keys, "task_code", "inner"), ["occurrence_id"], "occurrence_key",
                        max_key(occurrence, "occurrence_key"))
@@ -57,7 +57,7 @@ def schedule_rows(planned: DataFrame, dim_task: DataFrame, occurrence: DataFrame
 
 def log_rows(new_transitions: DataFrame, log: DataFrame, now: _dt.datetime) -> DataFrame:
     """Log rows for new transitions, keyed after the stored maximum in time, then event order."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     keyed = dense_keys(new_transitions, ["changed_at", "event_id"], "change_key", max_key(log, "change_key"))
     return keyed.select(*[c for c in SPECS["fact_status_change"].names if c not in ("created_on", "updated_on")],
                         now_lit.alias("created_on"), now_lit.alias("updated_on"))
@@ -65,7 +65,7 @@ def log_rows(new_transitions: DataFrame, log: DataFrame, now: _dt.datetime) -> D
 
 def apply_refresh(occurrence: DataFrame, refreshed: DataFrame, assigned: DataFrame, now: _dt.datetime) -> DataFrame:
     """The occurrence fact with refreshed status, measures and assignee; ``updated_on`` moves on changed rows."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
+    now_lit = ntz_literal(now)
     cols = ["status_key", "completed_date_key", "days_from_assignment", "days_to_complete", "is_overdue"]
     r = refreshed.select("occurrence_key", *[F.col(c).alias(f"n_{c}") for c in cols])
     a = assigned.select("occurrence_key", F.col("assignee_person_key").alias("n_assignee_person_key"))

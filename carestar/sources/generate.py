@@ -15,6 +15,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.dates import ntz_literal
+
 # Value lists of the generated columns.
 GENDERS = ("Male", "Female", "Other")
 SPECIALTIES = ("Cardiology", "Dermatology", "Neurology", "General")
@@ -56,7 +58,7 @@ def sample_foreign_key(seed: int, table: str, column: str, parent: str, parent_s
 
 
 def _now(now: _dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)
 
 
 def generate_patients(spark: SparkSession, n: int = 10, *, seed: int, now: _dt.datetime) -> DataFrame:

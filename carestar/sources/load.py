@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.dates import ntz_literal
 from carestar.sources.scan import conform
 from carestar.sources.schema import NOW, SPECS, TableSpec
 
@@ -42,7 +43,7 @@ def apply_defaults(df: DataFrame, table: TableSpec | str, now: _dt.datetime, ext
     table's columns (plus any of ``extra`` the frame carries) in declared order.
     """
     t = SPECS[table] if isinstance(table, str) else table
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
     cols = []
     for c in t.columns:
         if c.name in df.columns:
@@ -58,7 +59,7 @@ def task_change_defaults(task_change: DataFrame, now: _dt.datetime) -> DataFrame
     """A task-change batch with the task dimension's defaults for omitted priority, active flag and audit times."""
     t = SPECS["dim_task_definition"]
     feed = SPECS["task_change"]
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
     cols = [F.col(c).alias(c) for c in feed.names if c not in ("priority", "is_active") and c in task_change.columns]
     for name in ("priority", "is_active", "created_on", "updated_on"):
         c = t.col(name)
@@ -208,7 +209,7 @@ def status_dimension(spark: SparkSession, now: _dt.datetime) -> DataFrame:
     rows = [(k, code, label, cat, term, order) for k, code, label, cat, term, order in STATUSES]
     df = spark.createDataFrame(rows, "status_key long, status_code string, status_label string, "
                                      "status_category string, is_terminal boolean, sort_order short")
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = ntz_literal(now)
     return df.withColumn("is_active", F.lit(False)).withColumn("created_on", now_col).withColumn(
         "updated_on", now_col)
 
