@@ -50,3 +50,9 @@ def month_text(value) -> Column:
 def ntz_literal(value: _dt.datetime) -> Column:
     """A zone-less timestamp literal built from its text, so no session or process time zone shifts it."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(value) -> Column:
+    """A zone-less timestamp truncated to its hour, built from its fields (no session-zone round trip)."""
+    t = _col(value)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

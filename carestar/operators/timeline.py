@@ -16,9 +16,19 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp (no session-zone shift)."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts) if isinstance(ts, str) else ts)
+    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone.
+
+    Built from the calendar day and the time-of-day fields, which a zone-less
+    timestamp carries as written, so a wall-clock time that a zone's daylight
+    saving change skips or repeats still maps to one exact instant.
+    """
+    import datetime as _dt
+
+    t = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(t), F.lit(_dt.date(1970, 1, 1))).cast("long")
+    seconds = days * 86_400 + F.hour(t).cast("long") * 3_600 + F.minute(t).cast("long") * 60
+    fraction = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return seconds * MICROS_PER_SECOND + fraction
 
 
 def next_within(df: DataFrame, key: str, ts: str, horizon_seconds: int, out: str = "next_ts") -> DataFrame:

@@ -256,7 +256,10 @@ def status_dwell_time(log: DataFrame) -> DataFrame:
     w = Window.partitionBy("occurrence_key").orderBy("changed_at", "change_key")
     stays = log.select("occurrence_key", "to_status_key", "changed_at", "change_key").withColumn(
         "_next", F.lead("changed_at").over(w)).where(F.col("_next").isNotNull())
-    secs = F.timestamp_diff("SECOND", F.col("changed_at"), F.col("_next"))
+    from carestar.functions.numbers import idiv
+    from carestar.operators.timeline import MICROS_PER_SECOND, epoch_micros
+
+    secs = idiv(epoch_micros("_next") - epoch_micros("changed_at"), F.lit(MICROS_PER_SECOND))
     return stays.groupBy("occurrence_key", F.col("to_status_key").alias("status_key")).agg(
         F.sum(secs).cast("long").alias("seconds"), F.count(F.lit(1)).alias("stays"))
 

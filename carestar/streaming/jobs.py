@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from carestar.functions.dates import hour_start
 from carestar.functions.text import norm_text
 from carestar.operators.keys import dense_keys, max_key
 from carestar.operators.latest import latest_by
@@ -115,7 +116,7 @@ def hourly_reading_counts(spark: SparkSession, source: str, out_dir: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = _fresh_readings(batch, seen_root, batch_id)
-        hour = F.date_trunc("hour", F.col("recorded_at")).cast("timestamp_ntz")
+        hour = hour_start("recorded_at")
         touched = fresh.select(hour.alias("hour_start"), "observation_type").distinct()
         seen = store.read_batches(s, seen_root, SEEN_SCHEMA, through=batch_id).withColumn("hour_start", hour)
         recount = seen.join(touched, ["hour_start", "observation_type"], "left_semi").groupBy(

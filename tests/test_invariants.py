@@ -156,3 +156,18 @@ def test_results_survive_repartitioning(spark, sf001):
     assert spark_rows(clinical.cohort_retention(enc)) == spark_rows(clinical.cohort_retention(enc.repartition(13)))
     assert spark_rows(clinical.return_visits_within_30_days(enc)) == spark_rows(
         clinical.return_visits_within_30_days(enc.repartition(5, "patient_id")))
+
+
+@pytest.mark.parametrize("name", ["cohort_retention", "occurrence_measures", "return_visits_within_30_days",
+                                  "task_completion_by_month", "status_dwell_time", "person_dimension_refresh",
+                                  "observation_monitoring_sessions", "status_log_append"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    from carestar.plans import jobs
+
+    utc = spark_rows(getattr(jobs, name)(spark, sf001))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = spark_rows(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc

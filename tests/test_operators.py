@@ -183,3 +183,33 @@ def test_previous_event_matches_brute_force(spark, slice_seconds):
         p = live[i - 1] if i and live[i - 1][1] == r[1] else None
         want[r[0]] = (p[2], p[3]) if p else (None, None)
     assert got == want
+
+
+def test_epoch_micros_ignore_daylight_saving_in_the_session_zone(spark):
+    from carestar.operators.timeline import epoch_micros
+
+    rows = [("2024-03-10 02:49:01.250000",), ("2024-11-03 01:30:00",), ("1969-12-31 23:59:59.5",)]
+    df = spark.createDataFrame(rows * 50, "s string").repartition(4).select(F.col("s").cast("timestamp_ntz").alias("t"))
+    want = {r[0]: None for r in rows}
+    for (text,) in rows:
+        t = dt.datetime.fromisoformat(text)
+        want[text] = int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {r.t: r.m for r in df.select("t", epoch_micros("t").alias("m")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert {dt.datetime.fromisoformat(k): v for k, v in want.items()} == got
+
+
+def test_hour_start_ignores_half_hour_session_zones(spark):
+    from carestar.functions.dates import hour_start
+
+    df = spark.createDataFrame([("2024-05-01 10:45:12.5",)] * 20, "s string").repartition(2).select(
+        F.col("s").cast("timestamp_ntz").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = {r.h for r in df.select(hour_start("t").alias("h")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {dt.datetime(2024, 5, 1, 10, 0)}
