@@ -173,10 +173,11 @@ def monitoring_sessions(spark: SparkSession, source: str, out_dir: str, gap_minu
                                                             F.max("session_end").alias("_e")), "patient_id", "left")
         window = window.select("patient_id", F.least("_lo", F.coalesce("_s", "_lo")).alias("_lo"),
                                F.greatest("_hi", F.coalesce("_e", "_hi")).alias("_hi"))
-        months = window.select("patient_id", F.explode(F.sequence(
-            F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        span = window.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        if span is None or span.lo is None:
+            return
         seen = (store.read_batches(s, seen_root, SEEN_SCHEMA, through=batch_id)
-                .join(months, ["patient_id", "month"], "left_semi")
+                .where(F.col("month").between(F.trunc(F.lit(span.lo.date()), "month"), F.lit(span.hi.date())))
                 .join(window, "patient_id", "inner")
                 .where(F.col("recorded_at").between(F.col("_lo"), F.col("_hi"))))
         rebuilt = gap_sessions(seen, "patient_id", "recorded_at", gap_minutes * 60).select(
