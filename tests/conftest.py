@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from carestar.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from carestar.session import build_session
+
     s = build_session("local[*]", shuffle_partitions=8)
     s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
