@@ -17,6 +17,12 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def _scratch(spark: SparkSession, name: str) -> str:
+    from carestar.session import scratch_dir
+
+    return scratch_dir(spark, name)
+
+
 def most_observed_patient_id(spark: SparkSession, data_dir: str) -> str:
     """The patient id with the most readings, the usual subject of single-patient reports."""
     (obs,) = _t(spark, data_dir, "observation")
@@ -218,25 +224,39 @@ def assign_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return occurrences.assign_occurrences(*_t(spark, data_dir, "fact_task_occurrence", "dim_person"))
 
 
-def occurrence_schedule_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return occurrences.occurrence_schedule_build(*_t(spark, data_dir, "task_change", "fact_task_occurrence"))
+def occurrence_schedule_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New scheduled occurrences, appended to a new snapshot of the fact under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.schedule_append(spark, data_dir, out_dir or _scratch(spark, "schedule"))
 
 
-def status_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return occurrences.status_log_append(
-        *_t(spark, data_dir, "status_event", "fact_status_change", "fact_task_occurrence", "dim_person"))
+def status_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New transitions from the raw events; the quarantine and the extended log are written under ``out_dir``."""
+    from carestar.plans import publish
 
+    return publish.status_log_publish(spark, data_dir, out_dir or _scratch(spark, "status-log"))
 
-def occurrence_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return occurrences.occurrence_status_refresh(*_t(spark, data_dir, "fact_task_occurrence", "fact_status_change"))
 
+def occurrence_status_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refreshed status and measures; the whole fact is written as a new snapshot under ``out_dir``."""
+    from carestar.plans import publish
 
-def person_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.person_dimension_refresh(*_t(spark, data_dir, "dim_person", "person_change"))
+    return publish.occurrence_status_snapshot(spark, data_dir, out_dir or _scratch(spark, "occurrence-status"))
 
 
-def task_definition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.task_definition_refresh(*_t(spark, data_dir, "dim_task_definition", "task_change"))
+def person_dimension_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged person dimension, written as a new snapshot under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.person_dimension_snapshot(spark, data_dir, out_dir or _scratch(spark, "person-dimension"))
+
+
+def task_definition_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The upserted task dimension, written with its rejects as new snapshots under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.task_definition_snapshot(spark, data_dir, out_dir or _scratch(spark, "task-definition"))
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,8 +295,13 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_lengths(_stored(spark, data_dir, names))
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.data_quality_report(_stored(spark, data_dir))
+def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        fail_on_violation: bool = False) -> DataFrame:
+    """Violation counts per table and rule; the rows and counts are written under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.data_quality_publish(spark, data_dir, out_dir or _scratch(spark, "data-quality"),
+                                        fail_on_violation)
 
 
 def person_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

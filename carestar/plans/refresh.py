@@ -63,13 +63,21 @@ def log_rows(new_transitions: DataFrame, log: DataFrame, now: _dt.datetime) -> D
                         now_lit.alias("created_on"), now_lit.alias("updated_on"))
 
 
-def apply_refresh(occurrence: DataFrame, refreshed: DataFrame, assigned: DataFrame, now: _dt.datetime) -> DataFrame:
-    """The occurrence fact with refreshed status, measures and assignee; ``updated_on`` moves on changed rows."""
+def apply_refresh(occurrence: DataFrame, refreshed: DataFrame, assigned: DataFrame | None,
+                  now: _dt.datetime) -> DataFrame:
+    """The occurrence fact with refreshed status, measures and (if given) assignee.
+
+    ``updated_on`` moves to ``now`` on rows whose values changed.
+    """
     now_lit = ntz_literal(now)
     cols = ["status_key", "completed_date_key", "days_from_assignment", "days_to_complete", "is_overdue"]
     r = refreshed.select("occurrence_key", *[F.col(c).alias(f"n_{c}") for c in cols])
-    a = assigned.select("occurrence_key", F.col("assignee_person_key").alias("n_assignee_person_key"))
-    j = occurrence.join(r, "occurrence_key", "left").join(a, "occurrence_key", "left")
+    j = occurrence.join(r, "occurrence_key", "left")
+    if assigned is not None:
+        a = assigned.select("occurrence_key", F.col("assignee_person_key").alias("n_assignee_person_key"))
+        j = j.join(a, "occurrence_key", "left")
+    else:
+        j = j.withColumn("n_assignee_person_key", F.col("assignee_person_key"))
     every = cols + ["assignee_person_key"]
     new_value = {c: F.coalesce(F.col(f"n_{c}"), F.col(c)) if c in ("status_key", "assignee_person_key", "is_overdue")
                  else F.col(f"n_{c}") for c in every}
