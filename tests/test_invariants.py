@@ -171,3 +171,13 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_person_merge_leaves_a_clean_history(spark, data_root, sf):
+    from carestar.plans import quality
+
+    d = str(data_root / sf)
+    merged = dimensions.person_dimension_refresh(read_table(spark, d, "dim_person"),
+                                                 read_table(spark, d, "person_change"), NOW)
+    assert quality.person_history_integrity(merged).count() == 0
