@@ -6,13 +6,15 @@ practitioner are target encodings learned from the training rows only and
 smoothed toward the overall rate, so a key seen a few times does not get an
 extreme score and no held-out label leaks into the features.  Training,
 encoding and scoring are distributed; the fitted model is a few dozen
-coefficients.
+coefficients.  The encoded features are persisted (memory, then disk) while the
+indexers and the regression make their passes over them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -103,6 +105,7 @@ def overdue_risk_scores(occurrence: DataFrame, task: DataFrame, train_before: _d
         F.col("assigned_date").isNotNull() & F.col("due_date").isNotNull())
     train = feats.where(F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before)))
     feats, rates = _encode(feats, train, ["assignee_person_key", "task_definition_key"], "label")
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before)))
     model = _pipeline(["lead_bucket", "cadence", "priority"],
                       ["lead_days", "log_max_occurrences", "occurrence_index"] + rates).fit(train)
@@ -155,6 +158,7 @@ def visit_cancellation_scores(encounter: DataFrame, patient: DataFrame, holdout_
     feats = visit_features(encounter, patient)
     past = (F.col("label").isNotNull()) & (F.col("encounter_date") < F.lit(holdout_from))
     feats, rates = _encode(feats, feats.where(past), ["patient_id", "practitioner_id"], "label")
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = _pipeline(["weekday", "gender"], ["hour", "booked_days_ahead", "age", "no_reason"] + rates).fit(
         feats.where(past))
     scored = model.transform(feats)
