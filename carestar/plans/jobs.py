@@ -330,12 +330,13 @@ def clinical_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation rows, exactly as stored, with a repeatable content-derived ``row_uuid``."""
-    from carestar.functions.ids import content_uuid
     from carestar.plans.readings import OBSERVATION_COLUMNS
     from carestar.sources.scan import read_raw
 
-    obs = read_raw(spark, data_dir, "observation")
-    return obs.select(*OBSERVATION_COLUMNS, content_uuid(*OBSERVATION_COLUMNS).alias("row_uuid"))
+    from carestar.sources.load import assign_uuid_keys as with_uuid
+
+    obs = read_raw(spark, data_dir, "observation").select(*OBSERVATION_COLUMNS)
+    return with_uuid(obs, "row_uuid", natural_key=OBSERVATION_COLUMNS)
 
 
 # Networks ---------------------------------------------------------------------------------------
@@ -354,17 +355,11 @@ def patient_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming --------------------------------------------------------------------------------------
 
-def _stream_out(spark: SparkSession, name: str) -> str:
-    from carestar.session import scratch_dir
-
-    return scratch_dir(spark, name)
-
-
 def observation_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reading counts maintained by a stream over the observation files."""
     from carestar.streaming import jobs as streams
 
-    out = _stream_out(spark, "hourly-counts")
+    out = _scratch(spark, "hourly-counts")
     streams.run_to_completion(streams.hourly_reading_counts(spark, data_dir, out))
     return streams.final_result(spark, out, streams.HOURLY_SCHEMA)
 
@@ -373,7 +368,7 @@ def encounter_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-patient newest-visit table maintained by a stream over the encounter files."""
     from carestar.streaming import jobs as streams
 
-    out = _stream_out(spark, "latest-visit")
+    out = _scratch(spark, "latest-visit")
     streams.run_to_completion(streams.latest_visit_per_patient(spark, data_dir, out))
     return streams.final_result(spark, out, streams.LATEST_SCHEMA).select("patient_id", "encounter_date", "status")
 
@@ -382,7 +377,7 @@ def observation_monitoring_sessions_stream(spark: SparkSession, data_dir: str) -
     """Monitoring sessions maintained by a stream over the observation files."""
     from carestar.streaming import jobs as streams
 
-    out = _stream_out(spark, "sessions")
+    out = _scratch(spark, "sessions")
     streams.run_to_completion(streams.monitoring_sessions(spark, data_dir, out))
     return streams.final_result(spark, out, streams.SESSION_SCHEMA)
 
@@ -392,7 +387,7 @@ def status_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.streaming import jobs as streams
 
     log, occ, person = _t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_person")
-    out = _stream_out(spark, "status-ingest")
+    out = _scratch(spark, "status-ingest")
     streams.run_to_completion(streams.status_event_ingest(spark, data_dir, log, occ, person, out))
     return streams.appended_rows(spark, out)
 
