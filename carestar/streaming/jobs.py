@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -149,42 +149,64 @@ def latest_visit_per_patient(spark: SparkSession, source: str, out_dir: str,
     return _trigger(writer, trigger).start()
 
 
+def _rebuild_windows(fresh: DataFrame, previous: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Per patient, the disjoint time windows whose sessions a batch's new readings can change.
+
+    New readings within twice the gap of each other form one cluster; a
+    cluster can touch sessions within the gap on either side.  Each window is
+    widened to the stored sessions it overlaps, and windows that then overlap
+    are merged.  Returns the windows and the stored sessions they replace.
+    """
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    clusters = gap_sessions(fresh, "patient_id", "recorded_at", 2 * gap_seconds).select(
+        "patient_id", (F.col("session_start") - gap).alias("_lo"), (F.col("session_end") + gap).alias("_hi"))
+    near = previous.join(clusters, "patient_id", "inner").where(
+        (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))).select(
+        "patient_id", "session_start", "session_end").distinct()
+    spans = clusters.unionByName(near.select("patient_id", F.col("session_start").alias("_lo"),
+                                             F.col("session_end").alias("_hi")))
+    w = Window.partitionBy("patient_id").orderBy("_lo", "_hi")
+    reach = F.max("_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    grouped = spans.withColumn("_new", F.when(reach.isNull() | (F.col("_lo") > reach), 1).otherwise(0)).withColumn(
+        "_win", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    windows = grouped.groupBy("patient_id", "_win").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return windows.select("patient_id", "_lo", "_hi"), near.select("patient_id", "session_start")
+
+
 def monitoring_sessions(spark: SparkSession, source: str, out_dir: str, gap_minutes: int = 30,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start the sessions stream; only sessions near a batch's new readings are rebuilt.
 
     A new reading at ``t`` can change only sessions that come within the gap
-    of ``t``.  Per patient the rebuild window is ``[first new - gap, last new +
-    gap]``, widened to the stored sessions it overlaps; sessions outside it are
-    separated from every reading inside by more than the gap, so they stay.
+    of ``t``.  The batch's new readings are grouped into clusters, each
+    cluster's window is widened to the stored sessions it overlaps
+    (``_rebuild_windows``), and only readings inside the windows are
+    sessionised again; every other stored session is separated from them by
+    more than the gap, so it stays as it is.
     """
     seen_root, result_root = f"{out_dir}/readings", f"{out_dir}/result"
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    gap_seconds = gap_minutes * 60
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        fresh = _fresh_readings(batch, seen_root, batch_id)
-        bounds = fresh.groupBy("patient_id").agg((F.min("recorded_at") - gap).alias("_lo"),
-                                                 (F.max("recorded_at") + gap).alias("_hi"))
+        fresh = _fresh_readings(batch, seen_root, batch_id).select("patient_id", "recorded_at")
         previous = store.read_latest(s, result_root, SESSION_SCHEMA, before=batch_id)
-        near = previous.join(bounds, "patient_id", "inner").where(
-            (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi")))
-        window = bounds.join(near.groupBy("patient_id").agg(F.min("session_start").alias("_s"),
-                                                            F.max("session_end").alias("_e")), "patient_id", "left")
-        window = window.select("patient_id", F.least("_lo", F.coalesce("_s", "_lo")).alias("_lo"),
-                               F.greatest("_hi", F.coalesce("_e", "_hi")).alias("_hi"))
-        span = window.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        windows, replaced = _rebuild_windows(fresh, previous, gap_seconds)
+        windows = windows.persist()
+        span = windows.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
         if span is None or span.lo is None:
+            windows.unpersist()
             return
         seen = (store.read_batches(s, seen_root, SEEN_SCHEMA, through=batch_id)
                 .where(F.col("month").between(F.trunc(F.lit(span.lo.date()), "month"), F.lit(span.hi.date())))
-                .join(window, "patient_id", "inner")
-                .where(F.col("recorded_at").between(F.col("_lo"), F.col("_hi"))))
-        rebuilt = gap_sessions(seen, "patient_id", "recorded_at", gap_minutes * 60).select(
+                .join(windows.withColumnRenamed("patient_id", "_pid"),
+                      (F.col("patient_id") == F.col("_pid")) & F.col("recorded_at").between(F.col("_lo"), F.col("_hi")),
+                      "left_semi"))
+        rebuilt = gap_sessions(seen, "patient_id", "recorded_at", gap_seconds).select(
             "patient_id", "session_start", "session_end", F.col("rows").alias("readings"))
-        kept = previous.join(near.select("patient_id", "session_start"), ["patient_id", "session_start"],
-                             "left_anti")
+        kept = previous.join(replaced, ["patient_id", "session_start"], "left_anti")
         store.write_version(kept.unionByName(rebuilt), result_root, batch_id)
+        windows.unpersist()
 
     stream = table_stream(spark, source, "observation", max_files_per_trigger)
     return _start(stream, process, f"{out_dir}/checkpoint", trigger)

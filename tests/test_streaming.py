@@ -84,3 +84,34 @@ def test_status_event_stream_matches_batch_append_and_replays_add_nothing(spark,
     top = max(r.change_key for r in log.select("change_key").collect())
     assert sorted(keys) == list(range(top + 1, top + 1 + len(keys)))
     assert files
+
+
+def test_late_reading_merges_sessions_and_leaves_others_alone(spark, tmp_path):
+    import datetime as dt
+
+    def rows(items):
+        return pa.table({
+            "id": [i for i, _, _ in items], "patient_id": [p for _, p, _ in items],
+            "encounter_id": pa.array([None] * len(items), pa.string()), "type": ["Heart Rate"] * len(items),
+            "value": ["70"] * len(items), "unit": ["bpm"] * len(items),
+            "recorded_at": pa.array([dt.datetime.fromisoformat(t) for _, _, t in items], pa.timestamp("us")),
+        })
+
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
+    out = str(tmp_path / "out")
+    pq.write_table(rows([("a1", "a", "2024-01-01 10:00:00"), ("a2", "a", "2024-01-01 10:25:00"),
+                         ("a3", "a", "2024-01-01 11:20:00"), ("b1", "b", "2024-01-01 10:10:00"),
+                         ("a9", "a", "2024-03-01 08:00:00")]), arriving / "observation-00.parquet")
+    _run(spark, streams.monitoring_sessions, str(arriving), out)
+    pq.write_table(rows([("a4", "a", "2024-01-01 10:52:00"), ("a5", "a", "2024-01-03 09:00:00"),
+                         ("a2", "a", "2024-01-01 10:25:00")]), arriving / "observation-01.parquet")
+    _run(spark, streams.monitoring_sessions, str(arriving), out)
+    got = sorted((r.patient_id, str(r.session_start), str(r.session_end), r.readings)
+                 for r in streams.final_result(spark, out, streams.SESSION_SCHEMA).collect())
+    assert got == [
+        ("a", "2024-01-01 10:00:00", "2024-01-01 11:20:00", 4),
+        ("a", "2024-01-03 09:00:00", "2024-01-03 09:00:00", 1),
+        ("a", "2024-03-01 08:00:00", "2024-03-01 08:00:00", 1),
+        ("b", "2024-01-01 10:10:00", "2024-01-01 10:10:00", 1),
+    ]
