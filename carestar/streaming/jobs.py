@@ -152,14 +152,16 @@ def latest_visit_per_patient(spark: SparkSession, source: str, out_dir: str,
 def _rebuild_windows(fresh: DataFrame, previous: DataFrame, gap_seconds: int) -> tuple[DataFrame, DataFrame]:
     """Per patient, the disjoint time windows whose sessions a batch's new readings can change.
 
-    New readings within twice the gap of each other form one cluster; a
-    cluster can touch sessions within the gap on either side.  Each window is
-    widened to the stored sessions it overlaps, and windows that then overlap
-    are merged.  Returns the windows and the stored sessions they replace.
+    A new reading can touch sessions within the gap on either side, so each
+    patient and day with new readings gives the window from its first new
+    reading minus the gap to its last plus the gap (one aggregate, combined
+    map-side).  Each window is widened to the stored sessions it overlaps, and
+    windows that then overlap are merged.  Returns the windows and the stored
+    sessions they replace.
     """
     gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    clusters = gap_sessions(fresh, "patient_id", "recorded_at", 2 * gap_seconds).select(
-        "patient_id", (F.col("session_start") - gap).alias("_lo"), (F.col("session_end") + gap).alias("_hi"))
+    clusters = fresh.groupBy("patient_id", F.to_date("recorded_at").alias("_day")).agg(
+        (F.min("recorded_at") - gap).alias("_lo"), (F.max("recorded_at") + gap).alias("_hi")).drop("_day")
     near = previous.join(clusters, "patient_id", "inner").where(
         (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))).select(
         "patient_id", "session_start", "session_end").distinct()
@@ -178,11 +180,11 @@ def monitoring_sessions(spark: SparkSession, source: str, out_dir: str, gap_minu
     """Start the sessions stream; only sessions near a batch's new readings are rebuilt.
 
     A new reading at ``t`` can change only sessions that come within the gap
-    of ``t``.  The batch's new readings are grouped into clusters, each
-    cluster's window is widened to the stored sessions it overlaps
-    (``_rebuild_windows``), and only readings inside the windows are
-    sessionised again; every other stored session is separated from them by
-    more than the gap, so it stays as it is.
+    of ``t``.  The batch's new readings give one window per patient and day,
+    widened to the stored sessions it overlaps (``_rebuild_windows``), and
+    only readings inside the windows are sessionised again; every other
+    stored session is separated from them by more than the gap, so it stays
+    as it is.
     """
     seen_root, result_root = f"{out_dir}/readings", f"{out_dir}/result"
     gap_seconds = gap_minutes * 60
