@@ -467,3 +467,7 @@ def occurrence_reopen_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return pathways.occurrence_reopen_report(
         *_t(spark, data_dir, "fact_status_change", "fact_task_occurrence", "dim_task_definition"))
+
+
+def reading_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.reading_unit_mismatch(*_t(spark, data_dir, "observation"))

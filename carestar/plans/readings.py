@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import month_text
@@ -80,3 +80,38 @@ def approx_heavy_patients(observation: DataFrame, share: float = 0.01, counters:
     """
     return heavy_hitters(observation.select("patient_id"), "patient_id", share, counters).select(
         "patient_id", F.col("count").cast("double").alias("readings_estimate"))
+
+
+# The standard unit of each reading type.
+EXPECTED_UNITS = {
+    "blood glucose": "mg/dL",
+    "blood pressure": "mmHg",
+    "body weight": "kg",
+    "heart rate": "bpm",
+    "oxygen saturation": "%",
+    "respiratory rate": "/min",
+    "temperature": "°C",
+}
+
+
+def expected_unit(type_col: str = "type") -> Column:
+    """The standard unit of a reading type (trimmed, lower-cased); NULL for a type without one."""
+    kind = norm_text(type_col)
+    expr = None
+    for name, unit in EXPECTED_UNITS.items():
+        expr = F.when(kind == name, F.lit(unit)) if expr is None else expr.when(kind == name, F.lit(unit))
+    return expr
+
+
+def reading_unit_mismatch(observation: DataFrame) -> DataFrame:
+    """Readings whose unit is not their type's standard unit, per type and unit, to route for correction.
+
+    Copies count once; readings without a unit or of a type without a
+    standard unit are left out.
+    """
+    rows = distinct_readings(observation).select(
+        norm_text("type").alias("observation_type"), "unit", "patient_id", expected_unit().alias("expected_unit"))
+    wrong = rows.where(F.col("unit").isNotNull() & F.col("expected_unit").isNotNull()
+                       & (F.col("unit") != F.col("expected_unit")))
+    return wrong.groupBy("observation_type", "unit", "expected_unit").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("patient_id").alias("patients"))
