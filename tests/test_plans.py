@@ -2,7 +2,32 @@
 
 import pytest
 
-from carestar.plans import jobs
+from carestar.plans import dimensions, jobs, occurrences, quality
+from carestar.sources.scan import read_table
+
+
+def _t(spark, d, *names):
+    return [read_table(spark, d, n) for n in names]
+
+
+# Jobs that publish their result return it read back from the written files; their plans are checked here.
+PLANNED = {
+    "status_log_append": lambda spark, d: occurrences.status_log_append(
+        *_t(spark, d, "status_event", "fact_status_change", "fact_task_occurrence", "dim_person")),
+    "occurrence_schedule_build": lambda spark, d: occurrences.occurrence_schedule_build(
+        *_t(spark, d, "task_change", "fact_task_occurrence")),
+    "occurrence_status_refresh": lambda spark, d: occurrences.occurrence_status_refresh(
+        *_t(spark, d, "fact_task_occurrence", "fact_status_change")),
+    "person_dimension_refresh": lambda spark, d: dimensions.person_dimension_refresh(
+        *_t(spark, d, "dim_person", "person_change")),
+    "data_quality_report": lambda spark, d: quality.data_quality_report(
+        {n: read_table(spark, d, n) for n in quality.STORED}),
+}
+
+
+def plan_of(spark, d, name):
+    fn = PLANNED.get(name) or getattr(jobs, name)
+    return fn(spark, d)
 
 BATCH_JOBS = [
     "active_patients", "patient_encounters", "patient_observations", "latest_encounter",
@@ -18,6 +43,7 @@ BATCH_JOBS = [
     "occurrence_status_refresh", "check_not_null", "check_unique", "check_foreign_keys", "check_domains",
     "check_predicates", "check_lengths", "data_quality_report", "person_history_integrity", "status_log_integrity",
     "practitioner_handovers", "medication_switches", "patient_vital_trends", "occurrence_reopen_report",
+    "reading_unit_mismatch", "person_dimension_refresh",
 ]
 
 
@@ -27,7 +53,7 @@ def physical(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_has_no_python_and_no_cartesian_product(spark, sf001, name):
-    plan = physical(getattr(jobs, name)(spark, sf001))
+    plan = physical(plan_of(spark, sf001, name))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
@@ -36,7 +62,7 @@ def test_plan_has_no_python_and_no_cartesian_product(spark, sf001, name):
 @pytest.mark.parametrize("name", ["status_log_integrity", "return_visits_within_30_days", "status_dwell_time",
                                   "observation_monitoring_sessions", "status_log_append", "practitioner_handovers"])
 def test_no_window_runs_in_a_single_partition(spark, sf001, name):
-    plan = physical(getattr(jobs, name)(spark, sf001))
+    plan = physical(plan_of(spark, sf001, name))
     assert "Window" in plan
     assert "SinglePartition" not in plan
 
