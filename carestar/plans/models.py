@@ -7,7 +7,8 @@ smoothed toward the overall rate, so a key seen a few times does not get an
 extreme score and no held-out label leaks into the features.  Training,
 encoding and scoring are distributed; the fitted model is a few dozen
 coefficients.  The encoded features are persisted (memory, then disk) while the
-indexers and the regression make their passes over them.
+indexers and the regression make their passes over them, and released
+before scoring.
 """
 
 from __future__ import annotations
@@ -109,6 +110,7 @@ def overdue_risk_scores(occurrence: DataFrame, task: DataFrame, train_before: _d
     train = feats.where(F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before)))
     model = _pipeline(["lead_bucket", "cadence", "priority"],
                       ["lead_days", "log_max_occurrences", "occurrence_index"] + rates).fit(train)
+    feats.unpersist()
     scored = model.transform(feats)
     return scored.select("occurrence_key", _probability().alias("late_probability"), "label", "due_date")
 
@@ -161,6 +163,7 @@ def visit_cancellation_scores(encounter: DataFrame, patient: DataFrame, holdout_
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = _pipeline(["weekday", "gender"], ["hour", "booked_days_ahead", "age", "no_reason"] + rates).fit(
         feats.where(past))
+    feats.unpersist()
     scored = model.transform(feats)
     return scored.select("id", "patient_id", "encounter_date", "status",
                          _probability().alias("cancel_probability"), "label")
