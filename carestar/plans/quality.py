@@ -5,8 +5,9 @@ and rule; an empty result means the rule holds.  ``row_key`` is the row's first
 column as text.  Rules that look at one row at a time are evaluated together
 in a single scan per table: every rule contributes a ``when(broken, name)``
 element to an array, which is compacted and exploded.  Key uniqueness counts
-per key value (combined map-side) and joins the repeated values back; a
-reference check is an anti-join against the parent's distinct keys.
+narrow (key, value) pairs (combined map-side) and joins the repeated values
+back, one scan per table for all its keys; a reference check is an anti-join
+against the parent's distinct keys.
 """
 
 from __future__ import annotations
@@ -66,16 +67,32 @@ def row_rule_violations(tables: dict[str, DataFrame], kinds: set[str]) -> list[D
 
 
 def unique_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Every row whose primary or unique key value occurs in two or more rows."""
+    """Every row whose primary or unique key value occurs in two or more rows.
+
+    Each row emits one narrow ``(rule, key value)`` pair per key (keys with a
+    NULL part are not checked); pairs are counted per value and the repeated
+    ones joined back.  Both sides hash the same pairs by ``(rule, value)``, so
+    a table is scanned once for all its keys and only the narrow pairs are
+    shuffled.
+    """
     out = []
     for name, df in tables.items():
         t = SPECS[name]
+        if not t.unique:
+            continue
+        pairs = []
         for key in t.unique:
-            present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in key)))
-            repeated = present.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-            rows = present.join(repeated, list(key), "left_semi")
-            out.append(rows.select(F.lit(name).alias("table_name"), F.lit("unique:" + "+".join(key)).alias("rule"),
-                                   _row_key(t).alias("row_key")))
+            complete = F.lit(True)
+            for k in key:
+                complete = complete & F.col(k).isNotNull()
+            value = F.to_json(F.struct(*[F.col(k) for k in key]))
+            pairs.append(F.when(complete, F.struct(F.lit("unique:" + "+".join(key)).alias("rule"),
+                                                   value.alias("value"))))
+        keyed = df.select(_row_key(t).alias("row_key"), F.explode(F.array_compact(F.array(*pairs))).alias("_k")).select(
+            "row_key", F.col("_k.rule").alias("rule"), F.col("_k.value").alias("value"))
+        repeated = keyed.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+        rows = keyed.join(repeated, ["rule", "value"], "left_semi")
+        out.append(rows.select(F.lit(name).alias("table_name"), "rule", "row_key"))
     return out
 
 
