@@ -120,9 +120,9 @@ def build_index(heads: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
 
 def _chained(docs: DataFrame, number: Column) -> DataFrame:
     """``row, doc_id, keep, group_size, text_sha256``: ``keep`` is the ``doc_id`` and row number of the row that stays."""
-    rows = stored(docs.select(number.alias("row"), "doc_id", "text").mapInPandas(
-        _chain_locally, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, head long, "
-                        "text_sha256 string, body binary"), "exact-texts")
+    rows = stored(docs.select(number.alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
+        _chain_locally, "row long, doc_id string, key long, head long, text_sha256 string, body binary")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "exact-texts")
     index = build_index(rows.where(F.col("body").isNotNull()).select("key", "row", "body"))
     chained = rows.select("row", "doc_id", "head", "text_sha256").join(index.select("head", "chain"), "head")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")

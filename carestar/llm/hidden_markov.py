@@ -246,10 +246,9 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
                     "base_score": [log_counts[places].sum() - len(symbols) * log_total for symbols, places, _ in coded],
                     "score": logs + within, "others": [other for _, _, other in coded]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    part = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
-        scored, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
-                "others array<binary>"), "partial-scores")
+    part = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
+        scored, "row long, doc_id string, n_tokens long, n_known long, base_score double, score double, others array<binary>")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "partial-scores")
     rare = (part.select("row", F.explode("others").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts")))
     more = F.coalesce("log_counts", F.lit(0.0))

@@ -105,7 +105,7 @@ def _describe(frequency: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Itera
             for part in portions(batch["text"]):
                 words, limits = word_hashes(part)
                 place = np.arange(len(words), dtype=np.uint64) - np.repeat(limits[:-1], np.diff(limits)).astype(np.uint64)
-                sums = [np.concatenate(([0], np.cumsum(mix(words + place * np.uint64(odd))))).astype(np.uint64)
+                sums = [np.append(np.uint64(0), np.cumsum(mix(words + place * np.uint64(odd))))
                         for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
                 content = [f"{a:016x}{b:016x}" if full else None for a, b, full in zip(
                     *(s[limits[1:]] - s[limits[:-1]] for s in sums), np.diff(limits) > 0, strict=True)]
@@ -150,40 +150,54 @@ def _verified(pairs: DataFrame, vectors: DataFrame, frequency: np.ndarray, thres
             .where(similarity("a", "b") >= threshold).select("src", "dst"))
 
 
+def _spread(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``row, label``: for each linked text the smallest label of its own and of those linked to it."""
+    ends = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    seen = F.least(F.coalesce("label", "dst"), "dst")
+    return (ends.join(labels.withColumnRenamed("row", "dst"), "dst", "left").groupBy("src").agg(F.min(seen).alias("label"))
+            .select(F.col("src").alias("row"), F.least("src", "label").alias("label")))
+
+
 def _linked(texts: DataFrame, frequency: np.ndarray, threshold: float) -> DataFrame:
-    """``node, component`` for the texts (``row, bands, vector``) that have a near duplicate among them."""
+    """``node, component`` for the texts (``row, bands, vector``) that have a near duplicate among them.
+
+    Between rounds, texts carry the smallest label seen along their links.  Equal labels imply a path of links, so
+    texts that share one need no comparison; the components themselves are computed once, from all links.
+    """
     buckets = texts.select("row", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = stored(buckets.join(shared, "bucket"), "near-buckets")
     vectors = stored(texts.select("row", "vector").join(members.select("row").distinct(), "row"), "near-vectors")
     links: list[DataFrame] = []
-    classes = members.select(F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
-    probes_per_bucket = 1
+    labels = members.select("row", F.col("row").alias("label")).limit(0)
+    turns = 1
     while True:
-        placed = (members.join(classes.withColumnRenamed("node", "row"), "row", "left")
-                  .select("bucket", "row", F.coalesce("component", "row").alias("class")))
-        mixed = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        placed = members.join(labels, "row", "left").select("bucket", "row", F.coalesce("label", "row").alias("label"))
+        mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         placed = stored(placed.join(mixed.select("bucket", "low"), "bucket"), "near-open")
-        probes = stored(placed.where(F.col("class") != F.col("low"))
-                        .groupBy("bucket", F.pmod(F.xxhash64("row"), F.lit(probes_per_bucket)).alias("turn"))
-                        .agg(F.min(F.struct("row", "class")).alias("probe")).select("bucket", "probe"), "near-probes")
+        probes = stored(placed.where((F.col("label") != F.col("low")) | F.lit(turns == 1))
+                        .groupBy("bucket", F.pmod(F.xxhash64("row"), F.lit(turns)).alias("turn"))
+                        .agg(F.min(F.struct("row", "label")).alias("probe")).select("bucket", "probe"), "near-probes")
         if probes.isEmpty():
             break
-        pairs = (placed.join(probes, "bucket").where(F.col("class") != F.col("probe.class"))
+        pairs = (placed.join(probes, "bucket").where(F.col("label") != F.col("probe.label"))
                  .select(F.least("row", "probe.row").alias("src"), F.greatest("row", "probe.row").alias("dst")).distinct())
         links.append(stored(_verified(pairs, vectors, frequency, threshold), "near-links"))
-        classes = stored(connected_components(reduce(DataFrame.unionByName, links)), "near-classes")
-        members = placed.join(probes.select("bucket", F.col("probe.row").alias("row")), ["bucket", "row"], "left_anti")
-        probes_per_bucket *= 4
-    return classes
+        labels = stored(_spread(reduce(DataFrame.unionByName, links), labels), "near-labels")
+        members = placed.select("bucket", "row").join(probes.select("bucket", F.col("probe.row").alias("row")),
+                                                      ["bucket", "row"], "left_anti")
+        turns *= 16
+    if not links:
+        return members.select(F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
+    return connected_components(reduce(DataFrame.unionByName, links))
 
 
 def _classes(docs: DataFrame, number: Column, threshold: float) -> DataFrame:
     """``row, doc_id, keep, class_size``: ``keep`` is the smallest ``doc_id`` of the class and its row number."""
     frequency = rarity(docs)
-    described = stored(docs.select(number.alias("row"), "doc_id", "text").mapInPandas(
-        _describe(frequency), f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, content string, "
-                              "bands array<long>, vector binary"), "near-texts")
+    described = stored(docs.select(number.alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
+        _describe(frequency), "row long, doc_id string, content string, bands array<long>, vector binary")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "near-texts")
     narrow = described.select("row", "doc_id", F.coalesce("content", F.col("row").cast("string")).alias("content"))
     firsts = narrow.groupBy("content").agg(F.min("row").alias("first"))
     texts = described.join(firsts.select(F.col("first").alias("row")), "row", "left_semi").select("row", "bands", "vector")

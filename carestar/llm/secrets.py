@@ -1,7 +1,7 @@
 """Secret scan: fixed patterns for known shapes, and character Markov models for random-looking strings.
 
 Two first-order character models are trained: one on the random strings that the patterns find in the corpus, one on
-the ordinary long identifiers and words around them.  A long string whose likelihood under the first exceeds that
+the ordinary long names and words around them.  A long string whose likelihood under the first exceeds that
 under the second by enough is reported as a further secret.
 """
 
@@ -49,10 +49,16 @@ def _steps(word: str) -> np.ndarray:
 
 
 def _labelled(text: str) -> Iterator[tuple[int, str]]:
-    """Long strings with label 1 where a fixed pattern covers them, else 0."""
+    """Long strings with label 1 where a fixed pattern covers them, and with 0 if they are words or names.
+
+    Other strings with digits may be secrets that no pattern knows; they have no label.
+    """
     spans = known_secrets(text)
     for m in _CANDIDATE.finditer(text):
-        yield int(any(start < m.end() and m.start() < end for _, start, end in spans)), m[0]
+        if any(start < m.end() and m.start() < end for _, start, end in spans):
+            yield 1, m[0]
+        elif not any(map(str.isdigit, m[0])):
+            yield 0, m[0]
 
 
 def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,9 +80,11 @@ def train(docs: DataFrame) -> np.ndarray:
     """
     counted = (docs.select("text").mapInPandas(_count_partition, "label int, step int, n long")
                .groupBy("label", "step").agg(F.sum("n").alias("n")).toPandas())
-    table = np.full((2, (START + 1) * START), 0.5)
+    table = np.zeros((2, (START + 1) * START))
     table[counted["label"], counted["step"]] += counted["n"]
     table = table.reshape(2, START + 1, START)
+    overall = table.sum(axis=1, keepdims=True) + 1  # rare transitions fall back on how common the character is
+    table += 20 * overall / overall.sum(axis=2, keepdims=True)
     logs = np.log(table / table.sum(axis=2, keepdims=True))
     return (logs[1] - logs[0]).ravel()
 

@@ -83,11 +83,11 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 32 << 20, r
               .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     archives = (own.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
     marked = own.join(shared, ["digest", "size"], "left").select(
-        F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response")).alias("refers_to"),
-        "page_id", "url", "html", "digest")
+        F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response")).cast("string").alias("refers_to"),
+        F.col("page_id").cast("string"), "url", "html", "digest")
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.astype({"page_id": object, "refers_to": object}).itertuples())
+        rows = (row for batch in batches for row in batch.itertuples())
         records = (build_record(r.page_id, r.url, (r.html or "").encode("utf-8", "surrogatepass"), r.digest, r.refers_to,
                                 stamp) for r in rows)
         for frame in compress_archive(records):
