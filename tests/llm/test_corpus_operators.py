@@ -124,7 +124,7 @@ def test_leaks_equal_a_comparison_with_every_item(spark):
 def test_secrets_of_fixed_kinds_and_random_strings(spark):
     rng = random.Random(3)  # all credentials here are made up for the test
     random_text = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n))
-    rows = [(k, f"{made_text(k, 20)} some_ordinary_identifier_{k} API_KEY = '{random_text(32)}' sun") for k in range(200)]
+    rows = [(k, f"{made_text(k, 20)} some_ordinary_identifier_{k} another_long_identifier API_KEY = '{random_text(32)}' sun") for k in range(200)]
     hidden = random_text(32)
     rows += [(500, f"é password: abc, passwd=abcdef {hidden} AKIA{'Q7' * 8}"), (501, None), (502, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
