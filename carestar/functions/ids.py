@@ -15,11 +15,13 @@ def content_uuid(*cols: str) -> Column:
     """A repeatable UUID-shaped id drawn from a row's values.
 
     The values are serialised as JSON (names included, so a NULL in one column
-    cannot be confused with a shifted value in another), hashed with SHA-256,
+    cannot be confused with a shifted value in another; timestamps to the microsecond), hashed with SHA-256,
     and the first 128 bits are printed in 8-4-4-4-12 form.  Equal rows give equal
     ids whatever the order or partitioning; different rows collide only with
     negligible probability.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    values = F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampNTZFormat": exact, "timestampFormat": exact + "XXX"})
+    digest = F.sha2(values, 256)
     parts = [F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat_ws("-", *parts)

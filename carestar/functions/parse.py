@@ -15,8 +15,8 @@ from carestar.functions.text import norm_text
 
 BLOOD_PRESSURE = "blood pressure"
 
-PRESSURE_PATTERN = r"^([0-9]+)/([0-9]+)$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PRESSURE_PATTERN = r"^([0-9]+)/([0-9]+)\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def pressure_parts(value) -> tuple[Column, Column]:

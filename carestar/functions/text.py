@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def norm_text(c) -> Column:
-    """Surrounding spaces trimmed and lower-cased, so 'Finished' and ' finished ' agree."""
-    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    """Surrounding white space trimmed and lower-cased, so 'Finished' and ' finished ' agree."""
+    return F.lower(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r\f\v")))
 
 
 def full_name(first, last) -> Column:

@@ -43,7 +43,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centre).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one comparable type;
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """
     checkpoint_dir(edges.sparkSession)
     e = _normalise(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         e = _small_star(_large_star(e)).checkpoint(eager=True)
         ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
             e.select(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
@@ -62,8 +62,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         unsettled = per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
         if unsettled.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     members = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = e.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     labelled = members.unionByName(centres).distinct()

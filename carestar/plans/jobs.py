@@ -321,11 +321,11 @@ def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_scan_report(spark, data_dir)
 
 
-def clinical_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the clinical tables as one batch and append them to a fresh store, or report why not."""
+def clinical_batch_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Validate the clinical tables as one batch and append them to ``store`` (or a fresh one), or report why not."""
     from carestar.sources.load import clinical_batch_load as load
 
-    return load(spark, data_dir)
+    return load(spark, data_dir, store)
 
 
 def assign_uuid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,18 +409,19 @@ def visit_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Generation and the nightly refresh -------------------------------------------------------------
 
 def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Generate clinical tables as large as those in ``data_dir`` and check them against the declared rules.
+    """Generate clinical tables patterned on and as large as those in ``data_dir``, and check them against the rules.
 
     Returns ``table_name, rows, violations`` per generated table; generated
     tables are valid, so violations are 0.
     """
     from pyspark.sql import functions as F
 
-    from carestar.sources.generate import generate_clinical
+    from carestar.sources.generate import generate_clinical, learn_patterns
     from carestar.sources.load import CLINICAL
 
-    sizes = {name: read_table(spark, data_dir, name).count() for name in CLINICAL}
-    tables = generate_clinical(spark, sizes, seed=seed)
+    stored = {name: read_table(spark, data_dir, name) for name in CLINICAL}
+    sizes = {name: df.count() for name, df in stored.items()}
+    tables = generate_clinical(spark, sizes, learn_patterns(stored), seed=seed)
     violations = quality.union_all(
         quality.row_rule_violations(tables, {quality.NOT_NULL, quality.LENGTH})
         + quality.unique_violations(tables) + quality.reference_violations(tables), spark)

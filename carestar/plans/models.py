@@ -32,19 +32,21 @@ HOLDOUT_END = _dt.date(2025, 12, 31)
 SMOOTHING = 20.0
 
 
-def smoothed_rate(train: DataFrame, key: str, label: str, name: str, prior: float,
-                  weight: float = SMOOTHING) -> DataFrame:
-    """Per-key label mean shrunk toward ``prior`` with ``weight`` pseudo-rows."""
-    return train.where(F.col(key).isNotNull()).groupBy(key).agg(
-        ((F.sum(label) + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name))
+def encode_rates(df: DataFrame, training: F.Column, keys: list[str], label: str, weight: float = SMOOTHING
+                 ) -> tuple[DataFrame, list[str]]:
+    """Add each key's mean label over the ``training`` rows, shrunk toward the overall mean by ``weight`` pseudo-rows.
 
-
-def _encode(df: DataFrame, train: DataFrame, keys: list[str], label: str) -> tuple[DataFrame, list[str]]:
+    A training row's own label is left out of its rate, so a key seen once gets the overall mean whatever its label.
+    """
+    train = df.where(training)
     prior = train.agg(F.avg(label)).first()[0] or 0.0
     names = []
     for key in keys:
         name = f"{key}_rate"
-        df = df.join(smoothed_rate(train, key, label, name, prior), key, "left").fillna({name: prior})
+        seen = train.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(label).alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        own = lambda value: F.when(training, value).otherwise(0)
+        rate = (F.col("_sum") - own(F.col(label)) + prior * weight) / (F.col("_n") - own(1) + weight)
+        df = df.join(seen, key, "left").withColumn(name, F.coalesce(rate, F.lit(prior))).drop("_sum", "_n")
         names.append(name)
     return df, names
 
@@ -83,8 +85,8 @@ def occurrence_features(occurrence: DataFrame, task: DataFrame) -> DataFrame:
     return o.select(
         "occurrence_key", "task_definition_key", "assignee_person_key",
         assigned.alias("assigned_date"), due.alias("due_date"),
-        F.least(F.greatest(lead, F.lit(0)), F.lit(30)).cast("double").alias("lead_days"),
-        F.least(F.greatest(lead, F.lit(0)), F.lit(15)).cast("string").alias("lead_bucket"),
+        F.log1p(F.greatest(lead, F.lit(0))).alias("lead_days"),
+        F.round(4 * F.log1p(F.greatest(lead, F.lit(0)))).cast("string").alias("lead_bucket"),
         F.log1p(F.greatest(F.coalesce("max_occurrences", F.lit(1)), F.lit(0))).alias("log_max_occurrences"),
         F.coalesce(F.col("occurrence_index").cast("double"), F.lit(0.0)).alias("occurrence_index"),
         F.coalesce("cadence", F.lit("unknown")).alias("cadence"),
@@ -104,10 +106,10 @@ def overdue_risk_scores(occurrence: DataFrame, task: DataFrame, train_before: _d
     """
     feats = occurrence_features(occurrence, task).where(
         F.col("assigned_date").isNotNull() & F.col("due_date").isNotNull())
-    train = feats.where(F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before)))
-    feats, rates = _encode(feats, train, ["assignee_person_key", "task_definition_key"], "label")
+    past = F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before))
+    feats, rates = encode_rates(feats, past, ["assignee_person_key", "task_definition_key"], "label")
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    train = feats.where(F.col("label").isNotNull() & (F.col("due_date") < F.lit(train_before)))
+    train = feats.where(past)
     model = _pipeline(["lead_bucket", "cadence", "priority"],
                       ["lead_days", "log_max_occurrences", "occurrence_index"] + rates).fit(train)
     feats.unpersist()
@@ -140,9 +142,9 @@ def visit_features(encounter: DataFrame, patient: DataFrame) -> DataFrame:
         "id", "patient_id", "practitioner_id", "encounter_date", status.alias("status"),
         F.dayofweek("encounter_date").cast("string").alias("weekday"),
         F.hour("encounter_date").cast("double").alias("hour"),
-        F.least(F.greatest(F.datediff(F.to_date("encounter_date"), F.to_date("created_at")), F.lit(0)),
-                F.lit(365)).cast("double").alias("booked_days_ahead"),
-        F.coalesce(F.least(F.greatest(age, F.lit(0)), F.lit(110)), F.lit(-1)).cast("double").alias("age"),
+        F.log1p(F.greatest(F.coalesce(F.datediff(F.to_date("encounter_date"), F.to_date("created_at")), F.lit(0)), F.lit(0))
+                ).alias("booked_days_ahead"),
+        F.coalesce(F.greatest(age, F.lit(0)), F.lit(-1)).cast("double").alias("age"),
         F.coalesce("gender", F.lit("unknown")).alias("gender"),
         F.col("reason").isNull().cast("double").alias("no_reason"),
         F.when(status == "cancelled", 1.0).when(status == "finished", 0.0).alias("label"),
@@ -159,7 +161,7 @@ def visit_cancellation_scores(encounter: DataFrame, patient: DataFrame, holdout_
     """
     feats = visit_features(encounter, patient)
     past = (F.col("label").isNotNull()) & (F.col("encounter_date") < F.lit(holdout_from))
-    feats, rates = _encode(feats, feats.where(past), ["patient_id", "practitioner_id"], "label")
+    feats, rates = encode_rates(feats, past, ["patient_id", "practitioner_id"], "label")
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = _pipeline(["weekday", "gender"], ["hour", "booked_days_ahead", "age", "no_reason"] + rates).fit(
         feats.where(past))

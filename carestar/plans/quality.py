@@ -66,8 +66,10 @@ def row_rule_violations(tables: dict[str, DataFrame], kinds: set[str]) -> list[D
     return out
 
 
-def unique_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Every row whose primary or unique key value occurs in two or more rows.
+def unique_violations(tables: dict[str, DataFrame], taken: dict[str, DataFrame] | None = None) -> list[DataFrame]:
+    """Every row whose primary or unique key value occurs in two or more rows, those of ``taken`` included.
+
+    Rows of ``taken`` are never reported themselves.
 
     Each row emits one narrow ``(rule, key value)`` pair per key (keys with a
     NULL part are not checked); pairs are counted per value and the repeated
@@ -88,24 +90,26 @@ def unique_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
             value = F.to_json(F.struct(*[F.col(k) for k in key]))
             pairs.append(F.when(complete, F.struct(F.lit("unique:" + "+".join(key)).alias("rule"),
                                                    value.alias("value"))))
-        keyed = df.select(_row_key(t).alias("row_key"), F.explode(F.array_compact(F.array(*pairs))).alias("_k")).select(
+        keyed, others = (rows.select(_row_key(t).alias("row_key"), F.explode(F.array_compact(F.array(*pairs))).alias("_k")).select(
             "row_key", F.col("_k.rule").alias("rule"), F.col("_k.value").alias("value"))
-        repeated = keyed.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+            for rows in (df, taken[name] if taken else df))
+        repeated = (keyed.unionByName(others) if taken else keyed).groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
         rows = keyed.join(repeated, ["rule", "value"], "left_semi")
         out.append(rows.select(F.lit(name).alias("table_name"), "rule", "row_key"))
     return out
 
 
-def reference_violations(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Every non-NULL reference to a parent table's first column that does not exist."""
+def reference_violations(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | None = None) -> list[DataFrame]:
+    """Every non-NULL reference to a parent table's first column that does not exist in ``parents`` (or ``tables``)."""
+    parents = parents or tables
     out = []
     for name, df in tables.items():
         t = SPECS[name]
         for fk in t.foreign_keys:
-            if fk.parent in ("status", "date") or fk.parent not in tables:
+            if fk.parent in ("status", "date") or fk.parent not in parents:
                 continue
             parent = SPECS[fk.parent]
-            keys = tables[fk.parent].select(F.col(fk.parent_column or parent.key).alias(fk.column)).distinct()
+            keys = parents[fk.parent].select(F.col(fk.parent_column or parent.key).alias(fk.column)).distinct()
             orphans = df.where(F.col(fk.column).isNotNull()).join(keys, fk.column, "left_anti")
             out.append(orphans.select(F.lit(name).alias("table_name"), F.lit(f"fk:{fk.column}").alias("rule"),
                                       _row_key(t).alias("row_key")))

@@ -1,11 +1,12 @@
-"""Repeatable synthetic clinical tables of any size.
-
-Each table is one ``spark.range(n)`` projection.  Every random choice is a hash
-of ``(seed, table, column, row number)``, so a row's values depend neither on
-the partitioning nor on which executor computes it, and a rerun reproduces
-the same tables.  A foreign key picks a parent row number by hashing and
-recomputes that parent's id from the same id rule, so drawing parents needs
-no join, sort or lookup table.
+"""Repeatable synthetic clinical tables of any size, patterned on stored ones.
+
+``learn_patterns`` keeps, per table, the coded columns of a bounded sample of valid stored rows.  Generated rows draw
+from it, so values, value combinations and NULL shares follow the stored tables, while names, addresses and ids are
+made up.  A parent that holds a notable share of the stored rows keeps that share.
+
+Every random choice is a hash of ``(seed, table, column, row number)``, so a row's values depend neither on the
+partitioning nor on which executor computes it.  A foreign key picks a parent row number by hashing and recomputes
+that parent's id from the same id rule, so drawing parents needs no join, sort or lookup table.
 """
 
 from __future__ import annotations
@@ -16,19 +17,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import ntz_literal
-
-# Value lists of the generated columns.
-GENDERS = ("Male", "Female", "Other")
-SPECIALTIES = ("Cardiology", "Dermatology", "Neurology", "General")
-VISIT_STATUSES = ("planned", "in-progress", "finished", "cancelled")
-READING_TYPES = ("Blood Pressure", "Heart Rate", "Temperature")
-READING_UNITS = ("mmHg", "bpm", "°C")
-MEDICATIONS = ("Aspirin", "Metformin", "Lisinopril", "Ibuprofen")
-DOSE_FREQUENCIES = ("once daily", "twice daily")
-REQUEST_STATUSES = ("active", "completed", "cancelled")
-
-# Default sizes: patients, practitioners, visits, readings, prescriptions.
-DEFAULT_SIZES = {"patient": 10, "practitioner": 5, "encounter": 15, "observation": 20, "medication_request": 10}
+from carestar.sources.schema import SPECS
+
+#: Columns whose values are drawn together from stored rows, and the references whose skew is kept.
+PATTERNED = {
+    "patient": (("gender", "birth_date", "active"), ()),
+    "practitioner": (("specialty", "active"), ()),
+    "encounter": (("status", "encounter_date"), ("patient_id", "practitioner_id")),
+    "observation": (("type", "value", "unit", "recorded_at"), ("patient_id", "encounter_id")),
+    "medication_request": (("medication_name", "dosage", "status"), ("patient_id", "practitioner_id")),
+}
+#: A parent with at least this share of a table's sampled rows keeps it.
+NOTABLE_SHARE = 0.02
+
+
+def learn_patterns(tables: dict[str, DataFrame], rows: int = 1_000) -> dict[str, list[dict]]:
+    """Per table, the patterned columns of ``rows`` stored rows chosen by a hash of their id.
+
+    Rows that break a width or a required value are passed over.  References are reduced to whether they are NULL and,
+    for notable parents, which one.
+    """
+    out = {}
+    for name, (columns, references) in PATTERNED.items():
+        t, df = SPECS[name], tables[name]
+        valid = F.lit(True)
+        for c in (t.col(k) for k in (*columns, *references)):
+            valid = valid & (F.col(c.name).isNotNull() if c.required else F.lit(True))
+            valid = valid & (F.coalesce(F.length(c.name) <= c.width, F.lit(True)) if c.width else F.lit(True))
+        sample = [r.asDict() for r in df.where(valid).orderBy(F.xxhash64(t.key), t.key).select(*columns, *references)
+                  .limit(rows).collect()]
+        for column in references:
+            values = [r[column] for r in sample]
+            notable = {v for v in set(values) - {None} if values.count(v) >= max(2, NOTABLE_SHARE * len(values))}
+            for r in sample:
+                r[column] = None if r[column] is None else r[column] if r[column] in notable else ""
+        out[name] = sample
+    return out
 
 
 def draw(seed: int, table: str, column: str, row: Column | str = "id") -> Column:
@@ -37,12 +61,6 @@ def draw(seed: int, table: str, column: str, row: Column | str = "id") -> Column
     return F.abs(F.xxhash64(F.lit(seed), F.lit(table), F.lit(column), r) % F.lit(1 << 62))
 
 
-def choose(seed: int, table: str, column: str, options: tuple[str, ...]) -> Column:
-    """One of ``options``, drawn once per row (so never NULL)."""
-    i = (draw(seed, table, column) % F.lit(len(options))).cast("int") + F.lit(1)
-    return F.elt(i, *[F.lit(o) for o in options])
-
-
 def row_id(seed: int, table: str, row: Column | str = "id") -> Column:
     """The repeatable UUID-shaped id of row ``row`` of ``table``."""
     r = F.col(row) if isinstance(row, str) else row
@@ -51,104 +69,36 @@ def row_id(seed: int, table: str, row: Column | str = "id") -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def sample_foreign_key(seed: int, table: str, column: str, parent: str, parent_size: int) -> Column:
+def sample_foreign_key(seed: int, table: str, column: str, parent: str, parent_size: int,
+                       row: str = "id") -> Column:
     """A uniformly drawn parent id (with replacement) for each row."""
-    index = draw(seed, table, column) % F.lit(max(parent_size, 1))
+    index = draw(seed, table, column, row) % F.lit(max(parent_size, 1))
     return row_id(seed, parent, index)
 
 
-def _now(now: _dt.datetime) -> Column:
-    return ntz_literal(now)
-
-
-def generate_patients(spark: SparkSession, n: int = 10, *, seed: int, now: _dt.datetime) -> DataFrame:
-    t = "patient"
-    years = draw(seed, t, "age") % F.lit(60) + F.lit(20)
-    return spark.range(n).select(
-        row_id(seed, t).alias("id"),
-        row_id(seed, f"{t}.identifier").alias("identifier"),
-        F.concat(F.lit("Patient "), F.col("id").cast("string")).alias("name"),
-        choose(seed, t, "gender", GENDERS).alias("gender"),
-        F.add_months(F.to_date(_now(now)), (-12 * years).cast("int")).alias("birth_date"),
-        F.concat(F.lit("Address "), F.col("id").cast("string")).alias("address"),
-        F.concat(F.lit("patient"), F.col("id").cast("string"), F.lit("@example.com")).alias("telecom"),
-        F.lit(True).alias("active"),
-        _now(now).alias("created_at"),
-    )
-
-
-def generate_practitioners(spark: SparkSession, n: int = 5, *, seed: int, now: _dt.datetime) -> DataFrame:
-    t = "practitioner"
-    return spark.range(n).select(
-        row_id(seed, t).alias("id"),
-        row_id(seed, f"{t}.identifier").alias("identifier"),
-        F.concat(F.lit("Practitioner "), F.col("id").cast("string")).alias("name"),
-        choose(seed, t, "specialty", SPECIALTIES).alias("specialty"),
-        F.concat(F.lit("practitioner"), F.col("id").cast("string"), F.lit("@example.com")).alias("telecom"),
-        F.lit(True).alias("active"),
-        _now(now).alias("created_at"),
-    )
-
-
-def generate_encounters(spark: SparkSession, n: int = 15, *, sizes: dict[str, int], seed: int,
-                        now: _dt.datetime) -> DataFrame:
-    t = "encounter"
-    days_ago = (draw(seed, t, "date") % F.lit(30)).cast("int")
-    return spark.range(n).select(
-        row_id(seed, t).alias("id"),
-        sample_foreign_key(seed, t, "patient_id", "patient", sizes["patient"]).alias("patient_id"),
-        sample_foreign_key(seed, t, "practitioner_id", "practitioner", sizes["practitioner"]).alias(
-            "practitioner_id"),
-        choose(seed, t, "status", VISIT_STATUSES).alias("status"),
-        F.timestamp_add("DAY", -days_ago, _now(now)).alias("encounter_date"),
-        F.concat(F.lit("Reason "), F.col("id").cast("string")).alias("reason"),
-        _now(now).alias("created_at"),
-    )
-
-
-def generate_observations(spark: SparkSession, n: int = 20, *, sizes: dict[str, int], seed: int,
-                          now: _dt.datetime) -> DataFrame:
-    """Readings whose value range depends on the type; the unit is drawn independently of the type."""
-    t = "observation"
-    kind = choose(seed, t, "type", READING_TYPES)
-    whole = draw(seed, t, "value") % F.lit(50) + F.lit(90)
-    temperature = F.format_number(F.lit(36.0) + (draw(seed, t, "value") % F.lit(31)) / F.lit(10.0), 1)
-    return spark.range(n).select(
-        row_id(seed, t).alias("id"),
-        sample_foreign_key(seed, t, "patient_id", "patient", sizes["patient"]).alias("patient_id"),
-        sample_foreign_key(seed, t, "encounter_id", "encounter", sizes["encounter"]).alias("encounter_id"),
-        kind.alias("type"),
-        F.when(kind == "Temperature", temperature).otherwise(whole.cast("string")).alias("value"),
-        choose(seed, t, "unit", READING_UNITS).alias("unit"),
-        _now(now).alias("recorded_at"),
-    )
-
-
-def generate_medication_requests(spark: SparkSession, n: int = 10, *, sizes: dict[str, int], seed: int,
-                                 now: _dt.datetime) -> DataFrame:
-    t = "medication_request"
-    dose = draw(seed, t, "dose") % F.lit(500) + F.lit(5)
-    return spark.range(n).select(
-        row_id(seed, t).alias("id"),
-        sample_foreign_key(seed, t, "patient_id", "patient", sizes["patient"]).alias("patient_id"),
-        sample_foreign_key(seed, t, "practitioner_id", "practitioner", sizes["practitioner"]).alias(
-            "practitioner_id"),
-        choose(seed, t, "medication_name", MEDICATIONS).alias("medication_name"),
-        F.concat(dose.cast("string"), F.lit("mg "), choose(seed, t, "frequency", DOSE_FREQUENCIES)).alias("dosage"),
-        choose(seed, t, "status", REQUEST_STATUSES).alias("status"),
-        _now(now).alias("created_at"),
-    )
-
-
-def generate_clinical(spark: SparkSession, sizes: dict[str, int] | None = None, *, seed: int = 42,
+def generate_table(spark: SparkSession, name: str, sizes: dict[str, int], patterns: dict[str, list[dict]], *, seed: int,
+                   now: _dt.datetime) -> DataFrame:
+    """``sizes[name]`` rows of one table; an empty pattern leaves its columns NULL."""
+    t, (columns, references) = SPECS[name], PATTERNED[name]
+    types = ", ".join(f"{c} {t.col(c).dtype.simpleString()}" for c in (*columns, *references))
+    drawn = spark.createDataFrame([(k, *(r[c] for c in (*columns, *references))) for k, r in enumerate(patterns[name])],
+                                  f"_slot long, {types}")
+    rows = spark.range(sizes[name]).withColumnRenamed("id", "_row").withColumn("_slot", draw(seed, name, "pattern", "_row") % F.lit(max(1, len(patterns[name]))))
+    rows = rows.join(F.broadcast(drawn), "_slot", "left")  # at most the sampled rows
+    made = {t.key: row_id(seed, name, "_row"), "created_at": ntz_literal(now)}
+    for column in references:
+        parent = next(fk.parent for fk in t.foreign_keys if fk.column == column)
+        notable = row_id(seed, parent, F.pmod(F.xxhash64(F.lit(seed), column), F.lit(max(1, sizes[parent]))))
+        made[column] = F.when(F.col(column) == "", sample_foreign_key(seed, name, column, parent, sizes[parent], "_row")).when(
+            F.col(column).isNotNull(), notable)
+    text = lambda c: F.concat(F.lit(f"{name} {c} "), F.col("_row").cast("string"))
+    return rows.select(*(
+        (made[c.name] if c.name in made else F.col(c.name) if c.name in columns
+         else row_id(seed, f"{name}.{c.name}", "_row") if c.name == "identifier" else text(c.name)).cast(c.dtype).alias(c.name)
+        for c in t.columns))
+
+
+def generate_clinical(spark: SparkSession, sizes: dict[str, int], patterns: dict[str, list[dict]], *, seed: int = 42,
                       now: _dt.datetime = _dt.datetime(2026, 1, 1)) -> dict[str, DataFrame]:
     """All five clinical tables, referentially consistent, of the given sizes."""
-    sizes = {**DEFAULT_SIZES, **(sizes or {})}
-    return {
-        "patient": generate_patients(spark, sizes["patient"], seed=seed, now=now),
-        "practitioner": generate_practitioners(spark, sizes["practitioner"], seed=seed, now=now),
-        "encounter": generate_encounters(spark, sizes["encounter"], sizes=sizes, seed=seed, now=now),
-        "observation": generate_observations(spark, sizes["observation"], sizes=sizes, seed=seed, now=now),
-        "medication_request": generate_medication_requests(spark, sizes["medication_request"], sizes=sizes,
-                                                           seed=seed, now=now),
-    }
+    return {name: generate_table(spark, name, sizes, patterns, seed=seed, now=now) for name in PATTERNED}

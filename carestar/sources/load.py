@@ -12,8 +12,7 @@ stop rewrites the same partitions instead of appending twice, and readers of
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +83,16 @@ def assign_uuid_keys(df: DataFrame, key: str, natural_key: list[str] | None = No
 
 # Validated, idempotent appends ----------------------------------------------------------------------
 
-def batch_id(parts: dict[str, str]) -> str:
-    """A stable id of a batch from its sources, so a rerun addresses the same partitions."""
-    h = hashlib.sha256()
-    for k in sorted(parts):
-        h.update(f"{k}={parts[k]};".encode())
-    return h.hexdigest()[:16]
+def batch_id(spark: SparkSession, paths: list[str]) -> str:
+    """An id of the files under ``paths``, from each one's path, size and modification time.
+
+    A rerun over the same files gives the same id; new or changed files in the same folders give another.
+    """
+    files = [spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size",
+                                             "_metadata.file_modification_time") for path in paths]
+    each = reduce(DataFrame.unionByName, files).distinct().select(F.xxhash64("*").alias("h"), F.xxhash64(F.lit(7), "*").alias("g"))
+    h, g = each.agg(F.bit_xor("h"), F.bit_xor("g")).first()
+    return f"{(h or 0) % 2**64:016x}{(g or 0) % 2**64:016x}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -114,7 +117,7 @@ def read_committed(spark: SparkSession, store: str, name: str) -> DataFrame:
     if commits is None or not _exists(spark, path):
         return spark.createDataFrame([], t.schema)
     rows = spark.read.parquet(path)
-    return conform(rows.join(F.broadcast(commits.select("batch_id")), "batch_id", "left_semi"), t)
+    return conform(rows.join(commits.select("batch_id"), "batch_id", "left_semi"), t)
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -153,17 +156,11 @@ def validated_append(spark: SparkSession, batch: dict[str, DataFrame], store: st
     staged = {name: spark.read.schema(SPECS[name].schema).parquet(staged_paths[name]) for name in batch}
     combined = {name: staged[name].unionByName(stored[name]) for name in batch}
 
+    # Committed rows were valid when they were appended; they only say which keys are taken and which parents exist.
     parts = quality.row_rule_violations(staged, {quality.NOT_NULL, quality.LENGTH})
-    parts += quality.reference_violations(combined)
-    parts += quality.unique_violations(combined)
-    violations = quality.union_all(parts, spark)
-    # Only rows of this batch are reported; committed rows were valid when they were appended.
-    own = violations if commits is None else None
-    for name in batch if commits is not None else []:
-        keys = staged[name].select(F.col(SPECS[name].key).cast("string").alias("row_key")).distinct()
-        part = violations.where(F.col("table_name") == name).join(keys, "row_key", "left_semi").select(
-            "table_name", "rule", "row_key")
-        own = part if own is None else own.unionByName(part)
+    parts += quality.reference_violations(staged, parents=combined)
+    parts += quality.unique_violations(staged, taken=stored)
+    own = quality.union_all(parts, spark)
     own = own.checkpoint(eager=True)
     if own.limit(1).count() > 0:
         for path in staged_paths.values():
@@ -178,11 +175,12 @@ CLINICAL = ("patient", "practitioner", "encounter", "observation", "medication_r
 
 
 def clinical_batch_load(spark: SparkSession, data_dir: str, store: str | None = None,
-                        now: _dt.datetime = _dt.datetime(2026, 2, 1)) -> DataFrame:
+                        now: _dt.datetime | None = None) -> DataFrame:
     """Validate the five clinical tables of ``data_dir`` as one batch and append them to ``store``.
 
     Without ``store`` the batch goes to a fresh folder under the session's
-    checkpoint folder (so the stored tables start empty).  Returns one row per
+    checkpoint folder (so the stored tables start empty).  ``now`` fills omitted
+    creation times and defaults to the current time.  Returns one row per
     violation; an empty result means all five were appended.
     """
     from carestar.session import scratch_dir
@@ -190,30 +188,15 @@ def clinical_batch_load(spark: SparkSession, data_dir: str, store: str | None =
 
     store = store or scratch_dir(spark, "clinical-store")
     batch = {name: read_raw(spark, data_dir, name) for name in CLINICAL}
-    key = batch_id({name: os.path.abspath(f"{data_dir}/{name}.parquet") for name in CLINICAL})
-    return validated_append(spark, batch, store, key, now)
+    key = batch_id(spark, [f"{data_dir}/{name}.parquet" for name in CLINICAL])
+    return validated_append(spark, batch, store, key, now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
 
 
 __all__ = ["apply_defaults", "assign_uuid_keys", "clinical_batch_load", "read_committed", "task_change_defaults",
            "validated_append"]
 
 
-# Seed rows of the star's dimensions --------------------------------------------------------------
-
-# Sample people: person id, first name, last name, e-mail, department, role, effective date.
-SEED_PEOPLE = (
-    ("P001", "Ricardo", "Garcia", "r.garcia@example.com", "Operations", "Analyst", "2025-01-01"),
-    ("P002", "Shanaya", "Patel", "s.patel@example.com", "Operations", "Lead", "2025-01-01"),
-    ("P003", "Daniel", "Thompson", "d.thompson@example.com", "Operations", "Associate", "2025-01-01"),
-)
-
-# Sample task definitions: code, title, cadence, maximum occurrences, priority.
-SEED_TASKS = (
-    ("MONTHLY-REVIEW", "Monthly Review", "monthly", 12, "high"),
-    ("KICKOFF-MEETING", "Kickoff Meeting", "once", 1, "high"),
-    ("DAILY-STANDUP", "Daily Standup", "daily", 30, "normal"),
-)
-
+# The fixed statuses --------------------------------------------------------------------------------
 
 def status_dimension(spark: SparkSession, now: _dt.datetime) -> DataFrame:
     """The fixed occurrence statuses, with the declared defaults for the columns the seed omits."""
@@ -225,24 +208,3 @@ def status_dimension(spark: SparkSession, now: _dt.datetime) -> DataFrame:
     now_col = ntz_literal(now)
     return df.withColumn("is_active", F.lit(False)).withColumn("created_on", now_col).withColumn(
         "updated_on", now_col)
-
-
-def seed_dimensions(spark: SparkSession, now: _dt.datetime) -> dict[str, DataFrame]:
-    """The three seeded dimensions: statuses, sample people and sample task definitions.
-
-    Omitted columns take their declared defaults (people are active, open and
-    current; tasks are active) and surrogate keys number the rows from 1.
-    """
-    people = spark.createDataFrame(
-        [(i + 1, *r[:6], _dt.date.fromisoformat(r[6])) for i, r in enumerate(SEED_PEOPLE)],
-        "person_key long, person_id string, first_name string, last_name string, email string, department string, "
-        "role_title string, effective_date date")
-    tasks = spark.createDataFrame(
-        [(i + 1, *r) for i, r in enumerate(SEED_TASKS)],
-        "task_definition_key long, task_code string, task_title string, cadence string, max_occurrences int, "
-        "priority string")
-    return {
-        "dim_occurrence_status": status_dimension(spark, now),
-        "dim_person": apply_defaults(people, "dim_person", now),
-        "dim_task_definition": apply_defaults(tasks, "dim_task_definition", now),
-    }

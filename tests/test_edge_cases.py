@@ -267,20 +267,11 @@ def test_status_replay_keeps_real_transitions_only(spark):
     assert sorted(r.reason for r in bad.collect()) == ["unknown_occurrence", "unknown_status"]
 
 
-def test_seed_dimensions_are_valid(spark):
-    from carestar.sources.load import seed_dimensions
+def test_statuses_and_model_description(spark):
+    from carestar.sources.load import status_dimension
     from carestar.sources.schema import describe_model
 
-    seeded = seed_dimensions(spark, ts("2025-01-01 00:00:00"))
-    person, task = seeded["dim_person"].collect(), seeded["dim_task_definition"].collect()
-    assert [r.person_key for r in person] == [1, 2, 3]
-    assert all(r.is_current and r.person_status == "active" and r.expiry_date == dt.date(9999, 12, 31) for r in person)
-    assert [r.task_code for r in task] == ["MONTHLY-REVIEW", "KICKOFF-MEETING", "DAILY-STANDUP"]
-    assert all(r.is_active for r in task)
-    statuses = seeded["dim_occurrence_status"].collect()
+    statuses = status_dimension(spark, ts("2025-01-01 00:00:00")).collect()
     assert [(r.status_key, r.is_terminal, r.is_active) for r in statuses] == [(1, False, False), (2, False, False),
                                                                                (3, True, False)]
-    tables = {"dim_person": conform(seeded["dim_person"], "dim_person"),
-              "dim_task_definition": conform(seeded["dim_task_definition"], "dim_task_definition")}
-    assert quality.all_violations(tables).count() == 0
     assert describe_model(spark).where(F.col("table_name") == "dim_person").count() > 3

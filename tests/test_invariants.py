@@ -119,9 +119,39 @@ def test_schedule_and_status_reruns_add_nothing(spark, sf001):
     assert occurrences.status_log_append(events, appended, occ, person).count() == 0
 
 
-def test_batch_load_appends_a_clean_batch_once(spark, tmp_path):
+@pytest.fixture(scope="module")
+def patterns(spark, sf001):
+    return generate.learn_patterns({name: read_table(spark, sf001, name) for name in load.CLINICAL})
+
+
+def test_generated_shares_follow_the_stored_tables(spark, sf001, patterns):
+    stored = read_table(spark, sf001, "observation")
+    made = generate.generate_clinical(spark, {"patient": 500, "practitioner": 50, "encounter": 900, "observation": 20_000,
+                                              "medication_request": 10}, patterns)["observation"]
+    share = lambda df: {r[0]: r[1] / df.count() for r in df.groupBy("unit").count().collect()}
+    a, b = share(stored), share(made)
+    assert all(abs(a[k] - b.get(k, 0)) < 0.05 for k in a)
+    top = lambda df: df.groupBy("patient_id").count().agg(F.max("count")).first()[0] / df.count()
+    assert abs(top(stored) - top(made)) < 0.05
+
+
+def test_a_second_batch_from_one_folder_is_stored_too(spark, tmp_path, patterns):
+    folder, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    sizes = {"patient": 20, "practitioner": 3, "encounter": 30, "observation": 30, "medication_request": 10}
+    for seed in (1, 2):
+        for name, df in generate.generate_clinical(spark, sizes, patterns, seed=seed).items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        for _ in range(2):
+            assert load.clinical_batch_load(spark, folder, store).count() == 0
+        assert load.read_committed(spark, store, "encounter").count() == 30 * seed
+    repeated = {"patient": read_table(spark, folder, "patient")}
+    found = load.validated_append(spark, repeated, store, "again", NOW)
+    assert found.where("rule = 'unique:id'").count() == 20
+
+
+def test_batch_load_appends_a_clean_batch_once(spark, tmp_path, patterns):
     tables = generate.generate_clinical(spark, {"patient": 40, "practitioner": 5, "encounter": 80, "observation": 90,
-                                                "medication_request": 30}, seed=3)
+                                                "medication_request": 30}, patterns, seed=3)
     store = str(tmp_path / "store")
     assert load.validated_append(spark, tables, store, "b1", NOW).count() == 0
     assert load.read_committed(spark, store, "encounter").count() == 80
@@ -129,13 +159,13 @@ def test_batch_load_appends_a_clean_batch_once(spark, tmp_path):
     assert load.read_committed(spark, store, "encounter").count() == 80
 
 
-def test_rejected_batch_leaves_the_store_unchanged(spark, tmp_path):
+def test_rejected_batch_leaves_the_store_unchanged(spark, tmp_path, patterns):
     good = generate.generate_clinical(spark, {"patient": 20, "practitioner": 3, "encounter": 30, "observation": 30,
-                                              "medication_request": 10}, seed=4)
+                                              "medication_request": 10}, patterns, seed=4)
     store = str(tmp_path / "store")
     load.validated_append(spark, good, store, "b1", NOW)
     bad = generate.generate_clinical(spark, {"patient": 20, "practitioner": 3, "encounter": 30, "observation": 30,
-                                             "medication_request": 10}, seed=5)
+                                             "medication_request": 10}, patterns, seed=5)
     bad["encounter"] = bad["encounter"].withColumn("patient_id", F.lit("no-such-patient"))
     violations = load.validated_append(spark, bad, store, "b2", NOW)
     assert violations.where(F.col("rule") == "fk:patient_id").count() == 30
@@ -143,9 +173,9 @@ def test_rejected_batch_leaves_the_store_unchanged(spark, tmp_path):
     assert load.read_committed(spark, store, "patient").count() == 20
 
 
-def test_generated_tables_repeat_and_ignore_partitioning(spark):
-    a = generate.generate_clinical(spark, {"encounter": 500}, seed=9)["encounter"]
-    b = generate.generate_clinical(spark, {"encounter": 500}, seed=9)["encounter"].repartition(7)
+def test_generated_tables_repeat_and_ignore_partitioning(spark, patterns):
+    a = generate.generate_clinical(spark, dict.fromkeys(load.CLINICAL, 500), patterns, seed=9)["encounter"]
+    b = generate.generate_clinical(spark, dict.fromkeys(load.CLINICAL, 500), patterns, seed=9)["encounter"].repartition(7)
     assert spark_rows(a) == spark_rows(b)
 
 

@@ -31,4 +31,12 @@ def test_visit_cancellation_scores_every_planned_visit(spark, sf001):
     assert planned.count() == want
     held = scores.where(F.col("label").isNotNull() & (F.col("encounter_date") >= F.lit(dt.date(2025, 7, 1))))
     auc = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label").evaluate(held)
-    assert 0.0 <= auc <= 1.0
+    train = scores.where(F.col("label").isNotNull() & (F.col("encounter_date") < F.lit(dt.date(2025, 7, 1))))
+    own = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label").evaluate(train)
+    assert abs(own - auc) < 0.2  # these visits carry no signal, and training must not pretend otherwise
+
+
+def test_a_key_seen_once_gets_the_overall_rate(spark):
+    df = spark.createDataFrame([("a", 1.0), ("b", 0.0), (None, 1.0), ("c", 0.0)], "k string, label double")
+    rows = models.encode_rates(df, F.lit(True), ["k"], "label")[0].collect()
+    assert [r.k_rate for r in rows] == [0.5] * 4

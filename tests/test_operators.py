@@ -111,6 +111,11 @@ def test_heavy_hitters_report_exactly_the_keys_over_the_share(spark):
     assert got == {k: c for k, c in exact.items() if c >= 0.01 * total}
 
 
+def test_content_uuid_sees_microseconds(spark):
+    df = spark.sql("select timestamp_ntz'2025-01-01 08:00:00.123001' t union all select timestamp_ntz'2025-01-01 08:00:00.123002'")
+    assert df.select(content_uuid("t")).distinct().count() == 2
+
+
 def test_content_uuid_laws(spark):
     rows = [("a", None, 1), ("a", None, 1), ("a", "", 1), ("A", None, 1), (None, "a", 1)]
     df = spark.createDataFrame(rows, "x string, y string, z int").repartition(3)
