@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,10 +30,14 @@ END = b" "
 STATES = 8
 WORDS = 20_000
 CLASSES = 1_000
+#: How the symbols of a text, ``WORDS + CLASSES`` in all, are stored.
+SYMBOL = "<u2"
 #: Words whose counts travel to the tasks.
 FREQUENT = 200_000
 #: Training cuts texts into runs of so many tokens, so that many advance at once; scoring never cuts.
-TRAINING_RUN = 128
+TRAINING_RUN = 64
+#: Tokens that a matrix of runs holds.
+TRAINING_TOKENS = 1 << 18
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -147,29 +151,32 @@ class HiddenMarkov:
 
     def expected_counts(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, transition and emission counts over a matrix of equally long symbol runs, one in each row."""
-        emitted = self.emits[runs.T]
-        forward, scales = np.empty_like(emitted), np.empty(emitted.shape[:2])
-        state = np.broadcast_to(self.start, emitted.shape[1:])
+        symbols = runs.T.ravel().astype(np.int64)
+        emitted = self.emits.astype(np.float32)[symbols].reshape(*runs.T.shape, -1)
+        ahead, onward = self.moves.astype(np.float32), np.ascontiguousarray(self.moves.T, np.float32)
+        ones = np.ones((len(self.start), 1), np.float32)
+        forward, scales = np.empty_like(emitted), np.empty((*runs.T.shape, 1), np.float32)
         for step, emit in enumerate(emitted):
-            state = (state @ self.moves if step else state) * emit
-            scales[step] = state.sum(axis=1)
-            forward[step] = state = state / scales[step][:, None]
-        moves, backward = np.zeros_like(self.moves), np.ones(emitted.shape[1:])
-        chance = np.empty_like(emitted)
+            state = forward[step]
+            np.multiply(forward[step - 1] @ ahead if step else self.start.astype(np.float32), emit, out=state)
+            np.matmul(state, ones, out=scales[step])
+            state /= scales[step]
+        emitted /= scales
+        moves, backward = np.zeros_like(self.moves), np.ones(emitted.shape[1:], np.float32)
         for step in range(len(emitted) - 1, -1, -1):
-            chance[step] = forward[step] * backward
+            reached = emitted[step] * backward
+            forward[step] *= backward  # now the chance of each state at this step
             if step:
-                ahead = emitted[step] * backward / scales[step][:, None]
-                moves += forward[step - 1].T @ ahead * self.moves
-                backward = ahead @ self.moves.T
-        symbols = runs.T.ravel()
-        emits = np.stack([np.bincount(symbols, chance[:, :, k].ravel(), len(self.emits)) for k in range(len(self.start))], 1)
-        return chance[0].sum(axis=0), moves, emits
+                moves += forward[step - 1].T @ reached * self.moves
+                backward = reached @ onward
+        emits = np.stack([np.bincount(symbols, forward[:, :, k].ravel(), len(self.emits)) for k in range(len(self.start))], 1)
+        return forward[0].sum(axis=0), moves, emits
 
 
 def _runs(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Matrices of equally long runs: full ones, and the texts' remainders cut to the next shorter even length."""
     held: dict[int, list[np.ndarray]] = {}
+    waiting: Counter[int] = Counter()
     for text in texts:
         size = TRAINING_RUN
         while len(text):
@@ -178,7 +185,9 @@ def _runs(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
             whole = len(text) // size * size
             held.setdefault(size, []).append(text[:whole].reshape(-1, size))
             text = text[whole:]
-            if sum(map(len, held[size])) * size > 1 << 16:
+            waiting[size] += whole
+            if waiting[size] > TRAINING_TOKENS:
+                waiting[size] = 0
                 yield np.concatenate(held.pop(size))
     yield from map(np.concatenate, held.values())
 
@@ -198,26 +207,35 @@ def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2, sample_rows:
     size = WORDS + CLASSES
     model = HiddenMarkov.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES),
                                      rng.gamma(1.0, 1.0, (size, STATES)))
-    share = max(1, -(-docs.count() // sample_rows))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text").limit(sample_rows)
-    texts = [vocabulary.encode(row[0])[0] for row in sample.collect()]
+    coded = stored(docs.select("text").mapInPandas(_encoder(vocabulary), "symbols binary"), "symbols")
+    share = max(1, -(-coded.count() // sample_rows))
+    sample = coded.where(F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0).limit(sample_rows)
+    texts = [np.frombuffer(row[0], SYMBOL) for row in sample.collect()]
     for _ in range(sample_passes if texts else 0):
         model = HiddenMarkov.from_counts(*_summed(model, iter(texts)))
     for _ in range(passes):
-        model = _one_pass(docs, vocabulary, model)
+        model = _one_pass(coded, model)
     return model
 
 
-def _one_pass(docs: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov) -> HiddenMarkov:
+def _encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"symbols": [vocabulary.encode(text)[0].astype(SYMBOL).tobytes() for text in batch["text"]]})
+
+    return encoded
+
+
+def _one_pass(coded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     """Expected counts of each partition, summed by row of the three matrices laid on end."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        start, moves, emits = _summed(model, (vocabulary.encode(text)[0] for batch in batches for text in batch["text"]))
+        start, moves, emits = _summed(model, (np.frombuffer(row, SYMBOL) for batch in batches for row in batch["symbols"]))
         rows = np.concatenate((start[None], moves, emits))
         used = np.flatnonzero(rows.any(axis=1))
         yield pd.DataFrame({"row": used} | {f"s{k}": rows[used, k] for k in range(STATES)})
 
     names = [f"s{k}" for k in range(STATES)]
-    summed = (docs.select("text").mapInPandas(counted, "row int, " + ", ".join(f"{n} double" for n in names))
+    summed = (coded.mapInPandas(counted, "row int, " + ", ".join(f"{n} double" for n in names))
               .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
     rows = np.zeros((1 + STATES + WORDS + CLASSES, STATES))
     rows[summed["row"]] = summed[names]
