@@ -7,9 +7,10 @@ Texts that agree on all draws of a band meet in a bucket, and pairs from buckets
 Jaccard similarity.  Classes are the connected components of the verified links.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.  Copies with the same words collapse to one
-text first.  Then, in rounds, a few texts of each bucket are compared with those of its texts that are not yet in the
-same class, and leave the bucket.  A bucket is finished when one class is left in it.  Every pair of a bucket is thus
-either compared or already joined through others, and a group of n copies costs about n comparisons.
+text first.  Then the smallest text of each bucket is compared with the others, which joins most groups of near copies.
+After that, in rounds, some texts of each bucket that still holds several classes are compared with all its texts, in
+blocks, and leave the bucket.  A bucket is finished when one class is left in it.  Every pair of a bucket is thus either
+compared or already joined through others, and a group of n near copies costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from carestar.operators.graph import connected_components
 BANDS, ROWS = 12, 4
 #: Document frequencies are counted in so many buckets of shingles: rare shingles share a low count, common ones stand out.
 FREQUENCY_BITS = 18
+#: So many texts of a bucket are compared with all others in the first round after its smallest; later rounds take more.
+PROBES = 256
+#: Bytes of shingles in a block of texts that are compared together.
+BLOCK = 1 << 22
 _CHUNK = 1 << 8
 _SLOTS = np.random.default_rng(11).integers(1 << 31, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
 _SHIFT = np.random.default_rng(12).random(BANDS * ROWS, np.float32)
@@ -158,37 +163,91 @@ def _spread(links: DataFrame, labels: DataFrame) -> DataFrame:
             .select(F.col("src").alias("row"), F.least("src", "label").alias("label")))
 
 
+def _overlaps(frequency: np.ndarray, threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Links between a block of texts and a block of probes, each a frame of ``row, label, vector``."""
+
+    def occurrences(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles numbered by their occurrence in the text, so that repeats count as different, and where texts begin."""
+        lists = [np.frombuffer(v, "<u4") for v in vectors]
+        starts = np.cumsum([0, *map(len, lists)])
+        shingles = np.concatenate(lists).astype(np.uint64)
+        fresh = np.append(True, shingles[1:] != shingles[:-1])
+        fresh[starts[:-1]] = True
+        first = np.flatnonzero(fresh)
+        place = np.arange(len(shingles)) - np.repeat(first, np.diff(np.append(first, len(shingles))))
+        return shingles | place.astype(np.uint64) << np.uint64(32), starts
+
+    def compare(texts: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), np.int64)]
+        if len(texts) and len(probes):
+            (own, starts), (theirs, limits) = occurrences(texts["vector"]), occurrences(probes["vector"])
+            known, theirs_at = np.unique(theirs, return_inverse=True)
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            at[known[at] != own] = len(known)
+            weigh = lambda codes: frequency[(codes & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - FREQUENCY_BITS)].astype(float)
+            weights, total = weigh(known), np.add.reduceat(weigh(own), starts[:-1])
+            rows, labels = texts["row"].to_numpy(), texts["label"].to_numpy()
+            for k, (row, label) in enumerate(zip(probes["row"], probes["label"], strict=True)):
+                held = theirs_at[limits[k]:limits[k + 1]]
+                shared = np.zeros(len(known) + 1)
+                shared[held] = weights[held]
+                both = np.add.reduceat(shared[at], starts[:-1])
+                alike = rows[(labels != label) & (both >= threshold * (total + weights[held].sum() - both))]
+                found.append(np.column_stack((np.minimum(alike, row), np.maximum(alike, row))))
+        return pd.DataFrame(np.concatenate(found), columns=["src", "dst"])
+
+    return compare
+
+
+def _block_links(placed: DataFrame, probes: DataFrame, vectors: DataFrame, compare: Callable) -> DataFrame:
+    """Links between the texts of each bucket and its probes.
+
+    Both sides are cut into blocks of about ``BLOCK`` bytes, ``tall`` and ``wide`` in number, and each pair of blocks is
+    one group.  A text is thus sent once for each block of probes, not once for each probe.
+    """
+    block = lambda count: F.pmod(F.xxhash64("row"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    texts = placed.withColumns({"i": block("tall"), "j": every("wide")}).join(vectors, "row")
+    others = probes.withColumns({"i": every("tall"), "j": block("wide")}).join(vectors, "row")
+    grouped = lambda side: side.select([F.col(c).alias(c) for c in ("bucket", "i", "j", "row", "label", "vector")]).groupBy(
+        "bucket", "i", "j")
+    return grouped(texts).cogroup(grouped(others)).applyInPandas(compare, "src long, dst long")
+
+
 def _linked(texts: DataFrame, frequency: np.ndarray, threshold: float) -> DataFrame:
     """``node, component`` for the texts (``row, bands, vector``) that have a near duplicate among them.
 
     Between rounds, texts carry the smallest label seen along their links.  Equal labels imply a path of links, so
     texts that share one need no comparison; the components themselves are computed once, from all links.
     """
-    buckets = texts.select("row", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    buckets = texts.select("row", F.length("vector").alias("bytes"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("low")).where("n > 1")
     members = stored(buckets.join(shared, "bucket"), "near-buckets")
     vectors = stored(texts.select("row", "vector").join(members.select("row").distinct(), "row"), "near-vectors")
-    links: list[DataFrame] = []
-    labels = members.select("row", F.col("row").alias("label")).limit(0)
-    turns = 1
+    pairs = members.where("row != low").select(F.col("low").alias("src"), F.col("row").alias("dst")).distinct()
+    links = [stored(_verified(pairs, vectors, frequency, threshold), "near-links")]
+    members = members.where("row != low").select("bucket", "row", "bytes")
+    labels, turns = _spread(links[0], members.select("row", F.col("row").alias("label")).limit(0)), PROBES
     while True:
-        placed = members.join(labels, "row", "left").select("bucket", "row", F.coalesce("label", "row").alias("label"))
-        mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        placed = stored(placed.join(mixed.select("bucket", "low"), "bucket"), "near-open")
-        probes = stored(placed.where((F.col("label") != F.col("low")) | F.lit(turns == 1))
-                        .groupBy("bucket", F.pmod(F.xxhash64("row"), F.lit(turns)).alias("turn"))
-                        .agg(F.min(F.struct("row", "label")).alias("probe")).select("bucket", "probe"), "near-probes")
-        if probes.isEmpty():
+        labels = stored(labels, "near-labels")
+        placed = members.join(labels, "row", "left").select("bucket", "row", "bytes", F.coalesce("label", "row").alias("label"))
+        sizes = placed.groupBy("bucket").agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("n"),
+            F.sum("bytes").alias("bytes")).where("low < high").select(
+            "bucket", "low", "n", F.ceil(F.col("bytes") / BLOCK).alias("tall"),
+            F.ceil(F.col("bytes") / F.col("n") * F.least("n", F.lit(turns)) / BLOCK).alias("wide"))
+        placed = stored(placed.join(sizes, "bucket"), "near-open")
+        if placed.isEmpty():
             break
-        pairs = (placed.join(probes, "bucket").where(F.col("label") != F.col("probe.label"))
-                 .select(F.least("row", "probe.row").alias("src"), F.greatest("row", "probe.row").alias("dst")).distinct())
-        links.append(stored(_verified(pairs, vectors, frequency, threshold), "near-links"))
-        labels = stored(_spread(reduce(DataFrame.unionByName, links), labels), "near-labels")
-        members = placed.select("bucket", "row").join(probes.select("bucket", F.col("probe.row").alias("row")),
-                                                      ["bucket", "row"], "left_anti")
+        turn = F.when(F.col("n") <= turns, F.col("row")).otherwise(F.pmod(F.xxhash64("row"), F.lit(turns)))
+        probes = stored(placed.where("label != low").groupBy("bucket", "tall", "wide", turn.alias("turn"))
+                        .agg(F.min(F.struct("row", "label")).alias("probe"))
+                        .select("bucket", "tall", "wide", "probe.*"), "near-probes")
+        links.append(stored(_block_links(placed, probes, vectors, _overlaps(frequency, threshold)).distinct(), "near-links"))
+        labels = _spread(reduce(DataFrame.unionByName, links), labels)
+        members = placed.where(F.col("n") > turns).select("bucket", "row", "bytes").join(
+            probes.select("bucket", "row"), ["bucket", "row"], "left_anti")
         turns *= 16
-    if not links:
-        return members.select(F.col("row").alias("node"), F.col("row").alias("component")).limit(0)
     return connected_components(reduce(DataFrame.unionByName, links))
 
 
