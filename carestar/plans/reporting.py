@@ -217,7 +217,8 @@ def department_workload(occurrence: DataFrame, dim_person: DataFrame) -> DataFra
 def overdue_open_occurrences(occurrence: DataFrame, task: DataFrame, as_of: _dt.date = AS_OF) -> DataFrame:
     """Occurrences not completed whose due date is before ``as_of``, with days overdue."""
     due = key_to_date("due_date_key")
-    o = occurrence.where(F.col("status_key").isin(1, 2)).withColumn("due_date", due).where(
+    early = F.col("due_date_key") < int(as_of.strftime("%Y%m%d"))  # keys sort like dates, so the scan can skip data
+    o = occurrence.where(F.col("status_key").isin(1, 2) & early).withColumn("due_date", due).where(
         F.col("due_date") < F.lit(as_of))
     j = o.join(task.select("task_definition_key", "task_code"), "task_definition_key", "left")
     return j.select("occurrence_key", "occurrence_id", "task_code", "due_date",

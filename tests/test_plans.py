@@ -79,3 +79,8 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(active), EqualTo(active,true)]" in plan
     plan = physical(jobs.overdue_open_occurrences(spark, sf001))
     assert "PushedFilters: [In(status_key, [1,2])" in plan or "In(status_key" in plan
+
+
+def test_overdue_report_pushes_the_due_date_into_the_scan(spark, sf001):
+    plan = jobs.overdue_open_occurrences(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(due_date_key,20260101)" in plan
