@@ -1,10 +1,11 @@
 """Near duplicates by improved consistent weighted sampling over TF-IDF word shingles.
 
-A text is its five-word shingles, each weighted by how often it occurs there and how rare it is in the corpus, so a
-passage that many documents share makes none of them alike.  Consistent weighted sampling draws ``BANDS * ROWS``
-shingles per text such that two texts draw the same one with a chance equal to their weighted Jaccard similarity.
-Texts that agree on all draws of a band meet in a bucket, and pairs from buckets are verified by the exact weighted
-Jaccard similarity.  Classes are the connected components of the verified links.
+A text is its five-word shingles, each weighted by how often it occurs there and a little by how rare it is in the
+corpus.  Consistent weighted sampling draws ``BANDS * ROWS`` shingles per text such that two texts draw the same one
+with a chance equal to their weighted Jaccard similarity.  Texts that agree on all draws of a band meet in a bucket.
+Pairs from buckets are verified by their exact Jaccard similarity, in which all shingles weigh the same: whether two
+texts are alike depends on them alone, not on how many others resemble them.  Classes are the connected components of
+the verified links.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.  Copies with the same words collapse to one
 text first.  Then the smallest text of each bucket is compared with the others, which joins most groups of near copies.
@@ -30,6 +31,9 @@ from carestar.operators.graph import connected_components
 BANDS, ROWS = 12, 4
 #: Document frequencies are counted in so many buckets of shingles: rare shingles share a low count, common ones stand out.
 FREQUENCY_BITS = 18
+#: The rarest shingle weighs so many times the most common one.  In a large group of near copies, the shared shingles are
+#: common and each copy's edits are rare, so a wide range would keep the copies out of each other's buckets.
+RARITY_RANGE = 1.25
 #: So many texts of a bucket are compared with all others in the first round after its smallest; later rounds take more.
 PROBES = 256
 #: Bytes of shingles in a block of texts that are compared together.
@@ -58,13 +62,17 @@ def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each shingle bucket, over all texts; its size does not depend on the corpus."""
-    counted = (docs.select("text").mapInPandas(_count_partition, "bucket int, n long")
+    """Weight of each shingle bucket, from 1 to ``RARITY_RANGE``, by its inverse document frequency over distinct texts.
+
+    Its size does not depend on the corpus.
+    """
+    counted = (docs.select("text").distinct().mapInPandas(_count_partition, "bucket int, n long")
                .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     seen = counted[counted["bucket"] >= 0]
     frequency = np.ones(1 << FREQUENCY_BITS)
     frequency[seen["bucket"]] = seen["n"]
-    return np.log1p(counted["n"][counted["bucket"] < 0].sum() / frequency).astype(np.float32)
+    texts = max(1, counted["n"][counted["bucket"] < 0].sum())
+    return (1 + (RARITY_RANGE - 1) * np.log1p(texts / frequency) / np.log1p(texts)).astype(np.float32)
 
 
 def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -135,7 +143,7 @@ def _describe(frequency: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Itera
 
 
 def weighted_jaccard(a: bytes, b: bytes, frequency: np.ndarray) -> float:
-    """Exact similarity of two sorted shingle lists under TF-IDF weights."""
+    """Exact similarity of two sorted shingle lists under the given weights of shingle buckets."""
     (left, m), (right, n) = (np.unique(np.frombuffer(x, "<u4"), return_counts=True) for x in (a, b))
     weigh = lambda shingles, counts: float(frequency[shingles >> (32 - FREQUENCY_BITS)] @ counts)
     both, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
@@ -260,7 +268,7 @@ def _classes(docs: DataFrame, number: Column, threshold: float) -> DataFrame:
     narrow = described.select("row", "doc_id", F.coalesce("content", F.col("row").cast("string")).alias("content"))
     firsts = narrow.groupBy("content").agg(F.min("row").alias("first"))
     texts = described.join(firsts.select(F.col("first").alias("row")), "row", "left_semi").select("row", "bands", "vector")
-    linked = _linked(texts, frequency, threshold).select(F.col("node").alias("first"), "component")
+    linked = _linked(texts, np.ones_like(frequency), threshold).select(F.col("node").alias("first"), "component")
     placed = stored(narrow.join(firsts.join(linked, "first", "left"), "content").select(
         "row", "doc_id", F.coalesce("component", "first").alias("class")), "near-placed")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
@@ -271,8 +279,8 @@ def _classes(docs: DataFrame, number: Column, threshold: float) -> DataFrame:
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, class_size`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    A class is a connected group of texts whose weighted Jaccard similarity reaches ``threshold``; its id is its
-    smallest ``doc_id``.  Texts of fewer than five words are only alike when their words are the same, and a null or
+    A class is a connected group of texts whose shingles have a Jaccard similarity of at least ``threshold``, repeats
+    counted; its id is its smallest ``doc_id``.  Texts of fewer than five words are only alike when their words are the same, and a null or
     wordless text is alike to none.  Other columns are ignored; repeated rows are each returned.
     """
     return _classes(docs, F.monotonically_increasing_id(), threshold).select(

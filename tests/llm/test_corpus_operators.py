@@ -160,6 +160,15 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(classes))
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_form_one_class(spark):
+    base, texts = made_text(0, 120).split(), [made_text(1000 + k, 120) for k in range(80)]
+    for k in range(40):
+        place = 5 + k * 7 % 110
+        texts.append(" ".join([*base[:place], f"new{k}", *base[place + 1:]]))
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {k: min(k, 80) for k in range(120)}
+
+
 def test_exact_duplicates_equal_a_grouping_by_text(docs):
     rows = docs.select("doc_id", "text").collect()
     fold = lambda t: re.sub(r"[ \t-\r]+", " ", t or "")
