@@ -22,6 +22,11 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: The parts of a name: a word in one case or with a capital, or a number.
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Least share of a transition's chance that does not come from its own count, for ordinary and for random strings.  As
+#: it is fixed, what is rare does not grow ever less likely with the size of the corpus.
+ORDINARY_SHARE, RANDOM_SHARE = 0.1, 0.5
 #: Character classes of the models: digits, lower-case, upper-case, the signs of base64 and identifiers, and the start.
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 START = len(ALPHABET)
@@ -51,14 +56,18 @@ def _steps(word: str) -> np.ndarray:
 def _labelled(text: str) -> Iterator[tuple[int, str]]:
     """Long strings with label 1 where a fixed pattern covers them, and with 0 if they are words or names.
 
-    Other strings with digits may be secrets that no pattern knows; they have no label.
+    A name may hold numbers, but its parts have four characters or more on average; those of random strings are shorter.
+    Other strings may be secrets that no pattern knows, or plain numbers; they have no label.
     """
     spans = known_secrets(text)
     for m in _CANDIDATE.finditer(text):
         if any(start < m.end() and m.start() < end for _, start, end in spans):
             yield 1, m[0]
-        elif not any(map(str.isdigit, m[0])):
-            yield 0, m[0]
+        elif any(map(str.isalpha, m[0])):
+            parts = _PART.findall(m[0])
+            if sum(map(len, parts)) >= 4 * len(parts):
+                yield 0, m[0]
+                yield 0, m[0].upper()  # constants are named like everything else
 
 
 def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,6 +81,13 @@ def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"label": label, "step": used, "n": counts[label][used]})
 
 
+def _chances(counts: np.ndarray, fallback: np.ndarray | float, weight: int, least: float) -> np.ndarray:
+    """Shares of each row's counts, mixed with ``fallback``, which weighs as much as ``weight`` counts, or ``least``."""
+    n = counts.sum(axis=1, keepdims=True)
+    share = np.maximum(least, weight / (n + weight))
+    return (1 - share) * counts / np.maximum(n, 1) + share * fallback
+
+
 def train(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio (random over ordinary) of each character transition, from all texts of ``docs``.
 
@@ -82,23 +98,22 @@ def train(docs: DataFrame) -> np.ndarray:
                .groupBy("label", "step").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros((2, (START + 1) * START))
     table[counted["label"], counted["step"]] += counted["n"]
-    table = table.reshape(2, START + 1, START)
-    overall = table.sum(axis=1, keepdims=True) + 1  # rare transitions fall back on how common the character is
-    table += 20 * overall / overall.sum(axis=2, keepdims=True)
-    logs = np.log(table / table.sum(axis=2, keepdims=True))
-    return (logs[1] - logs[0]).ravel()
+    ordinary, random = table.reshape(2, START + 1, START)
+    # An ordinary string's rare transitions fall back on how common the character is, a random one's on pure chance.
+    common = _chances(ordinary.sum(axis=0, keepdims=True), 1 / START, START, ORDINARY_SHARE)
+    return np.log(_chances(random, 1 / START, 20, RANDOM_SHARE) / _chances(ordinary, common, 20, ORDINARY_SHARE)).ravel()
 
 
 def scan(text: str | None, ratios: np.ndarray, threshold: float = 12.0) -> tuple[list[Span], list[Span]]:
     """Spans of the fixed patterns, and all spans; strings that touch a fixed span are not reported again.
 
-    ``threshold`` is the least log-likelihood ratio of a whole string, in nats.  A string also needs a digit and a
-    letter: plain numbers and plain words are not secrets.
+    ``threshold`` is the least log-likelihood ratio of a whole string, in nats.  A string also needs a letter: plain
+    numbers are not secrets.
     """
     text = text or ""
     known = known_secrets(text)
     more = [("markov", m.start(), m.end()) for m in _CANDIDATE.finditer(text)
-            if any(map(str.isdigit, m[0])) and any(map(str.isalpha, m[0]))
+            if any(map(str.isalpha, m[0]))
             and not any(start < m.end() and m.start() < end for _, start, end in known)
             and ratios[_steps(m[0])].sum() >= threshold]
     return _ordered(known), _ordered(known + more)

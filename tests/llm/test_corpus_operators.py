@@ -136,6 +136,20 @@ def test_secrets_of_fixed_kinds_and_random_strings(spark):
     assert all(len(found[k].spans) == 1 for k in range(200))
 
 
+def test_secrets_do_not_depend_on_the_size_of_the_corpus(spark):
+    rng = random.Random(5)  # all credentials here are made up for the test
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    random_text = lambda n, signs: "".join(rng.choices(signs, k=n))
+    names = [made_text(k, 3).replace(" ", "_") + "_identifier" for k in range(300)] + [f"yearly_summary_{y}" for y in (2019, 2021)]
+    text = " ".join([*names, *(f"token={random_text(32, letters + '0123456789')}" for _ in range(100))])
+    keys = [random_text(20, letters) for _ in range(20)]
+    for copies in (1, 300):
+        ratios = secrets.train(spark.createDataFrame([(text,)] * copies, "text string"))
+        assert secrets.scan("monthly_reports_2024 sales_identifier_1987 identifier_20240131", ratios) == ([], [])
+        assert secrets.scan(" ".join(names), ratios) == ([], [])
+        assert [len(secrets.scan(key, ratios)[1]) for key in keys] == [1] * len(keys)
+
+
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     base = [made_text(k, 120) for k in range(12)]
     texts = list(base)
