@@ -2,8 +2,8 @@
 
 A text is a sequence of words and one end mark.  A latent state moves from word to word and emits a symbol: one of
 the ``WORDS`` most frequent words itself, or the class of a rarer word, given by its last letters.  Within a class a
-word has its share of the class's count.  Baum-Welch starts on a bounded sample and then runs over all training
-texts: each partition sums its expected counts, and only those sums are gathered.  Scoring runs the scaled forward
+word has its share of the class's count.  Every pass of Baum-Welch runs over all training texts: each partition sums
+its expected counts, and only those sums are gathered.  Scoring runs the scaled forward
 recursion over the whole text, however long, and gives the exact log-likelihood.
 
 Word counts cover every training word.  The most frequent ones, a bounded table, travel to the tasks; the others are
@@ -200,19 +200,13 @@ def _summed(model: HiddenMarkov, texts: Iterator[np.ndarray]) -> list[np.ndarray
     return sums
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2, sample_rows: int = 2_000, sample_passes: int = 15,
-          seed: int = 5) -> HiddenMarkov:
-    """Baum-Welch: ``sample_passes`` over at most ``sample_rows`` texts to part the states, then ``passes`` over all."""
+def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 17, seed: int = 5) -> HiddenMarkov:
+    """Baum-Welch from random emissions, in ``passes`` over all texts; the first ones part the states."""
     rng = np.random.default_rng(seed)
     size = WORDS + CLASSES
     model = HiddenMarkov.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES),
                                      rng.gamma(1.0, 1.0, (size, STATES)))
     coded = stored(docs.select("text").mapInPandas(_encoder(vocabulary), "symbols binary"), "symbols")
-    share = max(1, -(-coded.count() // sample_rows))
-    sample = coded.where(F.pmod(F.xxhash64("symbols"), F.lit(share)) == 0).limit(sample_rows)
-    texts = [np.frombuffer(row[0], SYMBOL) for row in sample.collect()]
-    for _ in range(sample_passes if texts else 0):
-        model = HiddenMarkov.from_counts(*_summed(model, iter(texts)))
     for _ in range(passes):
         model = _one_pass(coded, model)
     return model

@@ -244,6 +244,15 @@ def test_baum_welch_never_lowers_the_likelihood_by_much_and_beats_single_words(d
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
 
 
+def test_every_training_pass_covers_all_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(made_text(k, 6),) for k in range(3_000)], "text string")
+    vocabulary = hidden_markov.learn_vocabulary(hidden_markov.word_counts(docs))
+    seen, from_counts = [], hidden_markov.HiddenMarkov.from_counts
+    monkeypatch.setattr(hidden_markov.HiddenMarkov, "from_counts", lambda *counts: seen.append(counts[2].sum()) or from_counts(*counts))
+    hidden_markov.train(docs, vocabulary)
+    assert len(seen) > 2 and seen[1:] == pytest.approx([vocabulary.total] * (len(seen) - 1), rel=1e-3)
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     html = [f"<p>{made_text(k, 300)}</p>" for k in range(60)]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)]
