@@ -5,7 +5,8 @@ sets of like size well and a short item with a long document badly, so items are
 class is compared with document windows of a matching size: a window is twice as long as the class's largest item and
 starts at every such length, so that it holds any passage of that size.  An item and a window that share one of
 ``SLOTS`` minima are a candidate; at 80% containment, about one pair in a hundred thousand fails to share one.  Each
-candidate is then verified against the whole document by exact containment of the word shingles.
+candidate is then verified against the whole document by exact containment of the word shingles.  Items of one or two
+shingles would often share no minimum even with the smallest window, so their shingles are looked up directly.
 
 Items travel to the tasks in blocks of a fixed size, so documents are never shuffled and a large benchmark costs
 further passes instead of memory.
@@ -65,13 +66,22 @@ class ItemIndex:
     def shingles(self) -> list[set]:
         return [word_shingles(text) for _, text in self.items]
 
+    @cached_property
+    def hashes(self) -> list[np.ndarray]:
+        return [np.unique(shingle_hashes([text])[0]) for _, text in self.items]
+
+    @cached_property
+    def short(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of all items that have one or two, in order, and the item of each."""
+        pairs = sorted((value, k) for k, own in enumerate(self.hashes) if len(own) <= 2 for value in own)
+        return np.array([value for value, _ in pairs], np.uint64), np.array([k for _, k in pairs], np.int64)
+
     @cached_property
     def classes(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each size class: a bit filter of the minima, the minima in order, and the item of each."""
         members: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for k, (_, text) in enumerate(self.items):
-            own = np.unique(shingle_hashes([text])[0])
-            if len(own):
+        for k, own in enumerate(self.hashes):
+            if len(own) > 2:
                 size = max(SMALLEST, 1 << (len(own) - 1).bit_length())
                 members.setdefault(size, []).append(((own[:, None] * _MULTIPLIERS).min(axis=0), k))
         out = {}
@@ -85,12 +95,17 @@ class ItemIndex:
         return out
 
     def candidates(self, texts: Sequence[str]) -> list[set[int]]:
-        """For each text, the items that share a minimum with one of its windows of their size class.
+        """For each text, the items that share a minimum with one of its windows of their size class, or a short item's shingle.
 
         Windows run over all texts on end; one that spans several texts names a candidate for each of them.
         """
         found: list[set[int]] = [set() for _ in texts]
         shingles, offsets = shingle_hashes(texts)
+        values, owner = self.short
+        if len(values):
+            first, last = np.searchsorted(values, shingles), np.searchsorted(values, shingles, "right")
+            for k in np.flatnonzero(first < last):
+                found[np.searchsorted(offsets, k, "right") - 1].update(owner[first[k]:last[k]].tolist())
         if not len(shingles) or not self.classes:
             return found
         block, minima = SMALLEST, block_minima(shingles, SMALLEST)

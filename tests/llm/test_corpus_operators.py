@@ -121,6 +121,13 @@ def test_leaks_equal_a_comparison_with_every_item(spark):
     assert decontaminate.find_leaks(docs, benchmark.where("false")).collect() == []
 
 
+def test_every_item_of_five_or_six_words_is_found():
+    items = [(k, made_text(5_000 + k, 5 + k % 2)) for k in range(1_000)]
+    texts = [f"{made_text(k, 40)} {item} {made_text(9_000 + k, 40)}" for k, item in items]
+    found = decontaminate.ItemIndex(items, 0.8).leaks(texts)
+    assert all((k, 1.0) in leaks for k, leaks in enumerate(found))
+
+
 def test_secrets_of_fixed_kinds_and_random_strings(spark):
     rng = random.Random(3)  # all credentials here are made up for the test
     random_text = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n))
