@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import bpe, decontaminate, exact_dedup, hidden_markov, language_id, near_dedup, quality, secrets, warc
+from carestar.llm import (bpe, decontaminate, exact_dedup, hidden_markov, language_id, near_dedup, packing, quality, secrets,
+                          warc)
 from carestar.session import scratch_dir
 
 QUALITY_CUT = 0.7
@@ -18,7 +19,7 @@ def read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def rank_file(name: str = "byte_bpe_50k.tiktoken") -> str:
-    """A rank file in the folder that ``TOKENIZER_DIR`` names."""
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -91,3 +92,9 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     warc.write_archives(pages, folder)
     key = pages.schema["page_id"].dataType
     return warc.read_archives(spark, folder).withColumns({c: F.col(c).cast(key) for c in ("page_id", "refers_to")})
+
+
+def packed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens, with a checksum of the ids of each piece."""
+    packed = packing.pack_documents(read(spark, path, "documents"), rank_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

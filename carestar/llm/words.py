@@ -82,10 +82,15 @@ def _hash_words(lowered: str) -> tuple[np.ndarray, np.ndarray]:
     inside[1:-1] = _word_characters()[code]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    return run_hashes(code, starts, ends), starts
+
+
+def run_hashes(code: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the code points from each start to its end, wherever they stand."""
     power, inverse = _powers(max(19, len(code).bit_length()))
     total = np.zeros(len(code) + 1, np.uint64)
     np.cumsum((code + np.uint64(1)) * power[:len(code)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), starts
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def join_words(words: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
