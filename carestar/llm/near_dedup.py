@@ -3,9 +3,8 @@
 A text is its five-word shingles, each weighted by how often it occurs there and a little by how rare it is in the
 corpus.  Consistent weighted sampling draws ``BANDS * ROWS`` shingles per text such that two texts draw the same one
 with a chance equal to their weighted Jaccard similarity.  Texts that agree on all draws of a band meet in a bucket.
-Pairs from buckets are verified by their exact Jaccard similarity, in which all shingles weigh the same: whether two
-texts are alike depends on them alone, not on how many others resemble them.  Classes are the connected components of
-the verified links.
+Pairs from buckets are verified by their exact weighted Jaccard similarity.  Classes are the connected components of the
+verified links.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.  Copies with the same words collapse to one
 text first.  Then the smallest text of each bucket is compared with the others, which joins most groups of near copies.
@@ -32,8 +31,9 @@ BANDS, ROWS = 12, 4
 #: Document frequencies are counted in so many buckets of shingles: rare shingles share a low count, common ones stand out.
 FREQUENCY_BITS = 18
 #: The rarest shingle weighs so many times the most common one.  In a large group of near copies, the shared shingles are
-#: common and each copy's edits are rare, so a wide range would keep the copies out of each other's buckets.
-RARITY_RANGE = 1.25
+#: common and each copy's edits are rare.  A wide range would part them: whether two texts are alike should depend on them
+#: more than on how many others resemble them.
+RARITY_RANGE = 1.05
 #: So many texts of a bucket are compared with all others in the first round after its smallest; later rounds take more.
 PROBES = 256
 #: Bytes of shingles in a block of texts that are compared together.
@@ -52,21 +52,18 @@ def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows = 0
     for batch in batches:
         rows += len(batch)
-        for part in portions(batch["text"]):
-            shingles, offsets = shingle_hashes(part)
-            text = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(offsets))
-            once = np.unique(text << np.uint64(32) | shingles >> np.uint64(64 - FREQUENCY_BITS))
-            counts += np.bincount((once & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(counts))
+        for vector in batch["vector"]:
+            counts[np.unique(np.frombuffer(vector, "<u4") >> (32 - FREQUENCY_BITS))] += 1
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"bucket": np.append(used, -1), "n": np.append(counts[used], rows)})
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """Weight of each shingle bucket, from 1 to ``RARITY_RANGE``, by its inverse document frequency over distinct texts.
+def rarity(texts: DataFrame) -> np.ndarray:
+    """Weight of each shingle bucket, from 1 to ``RARITY_RANGE``, by its inverse frequency over ``texts`` (``vector``).
 
     Its size does not depend on the corpus.
     """
-    counted = (docs.select("text").distinct().mapInPandas(_count_partition, "bucket int, n long")
+    counted = (texts.select("vector").mapInPandas(_count_partition, "bucket int, n long")
                .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     seen = counted[counted["bucket"] >= 0]
     frequency = np.ones(1 << FREQUENCY_BITS)
@@ -109,37 +106,41 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _describe(frequency: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``content``, which is equal for texts with the same words, and ``vector``, the sorted shingles in four bytes each."""
+    for batch in batches:
+        done = 0
+        for part in portions(batch["text"]):
+            words, limits = word_hashes(part)
+            place = np.arange(len(words), dtype=np.uint64) - np.repeat(limits[:-1], np.diff(limits)).astype(np.uint64)
+            sums = [np.append(np.uint64(0), np.cumsum(mix(words + place * np.uint64(odd))))
+                    for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
+            content = [f"{a:016x}{b:016x}" if full else None for a, b, full in zip(
+                *(s[limits[1:]] - s[limits[:-1]] for s in sums), np.diff(limits) > 0, strict=True)]
+            shingles, offsets = join_words(words, limits)
+            short = (shingles >> np.uint64(32)).astype("<u4")
+            yield pd.DataFrame({"row": batch["row"].iloc[done:done + len(part)].to_numpy(),
+                                "doc_id": batch["doc_id"].iloc[done:done + len(part)].to_numpy(), "content": content,
+                                "vector": [np.sort(short[start:end]).tobytes()
+                                           for start, end in zip(offsets[:-1], offsets[1:], strict=True)]})
+            done += len(part)
+
+
+def _draw(frequency: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The buckets of each text, one for each band of its draws."""
     band = np.arange(BANDS * ROWS).reshape(BANDS, ROWS).astype(np.uint64)
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = 0
-            for part in portions(batch["text"]):
-                words, limits = word_hashes(part)
-                place = np.arange(len(words), dtype=np.uint64) - np.repeat(limits[:-1], np.diff(limits)).astype(np.uint64)
-                sums = [np.append(np.uint64(0), np.cumsum(mix(words + place * np.uint64(odd))))
-                        for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
-                content = [f"{a:016x}{b:016x}" if full else None for a, b, full in zip(
-                    *(s[limits[1:]] - s[limits[:-1]] for s in sums), np.diff(limits) > 0, strict=True)]
-                shingles, offsets = join_words(words, limits)
-                bands, vectors = [], []
-                for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-                    own = np.sort(shingles[start:end])
-                    vectors.append((own >> np.uint64(32)).astype("<u4").tobytes())
-                    if start == end:
-                        bands.append([])
-                        continue
-                    first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                    weight = np.diff(np.append(first, len(own))) * frequency[own[first] >> np.uint64(64 - FREQUENCY_BITS)]
-                    codes = consistent_samples(own[first], weight.astype(np.float32)).reshape(BANDS, ROWS)
-                    bands.append(mix(mix(codes + band).sum(axis=1, dtype=np.uint64)).astype(np.int64))
-                yield pd.DataFrame({"row": batch["row"].iloc[done:done + len(part)].to_numpy(),
-                                    "doc_id": batch["doc_id"].iloc[done:done + len(part)].to_numpy(),
-                                    "content": content, "bands": bands, "vector": vectors})
-                done += len(part)
-
-    return describe
+            bands = []
+            for vector in batch["vector"]:
+                own, count = np.unique(np.frombuffer(vector, "<u4"), return_counts=True)
+                weight = count * frequency[own >> (32 - FREQUENCY_BITS)]
+                codes = consistent_samples(mix(own.astype(np.uint64) + np.uint64(1)), weight.astype(np.float32)).reshape(BANDS, ROWS)
+                bands.append(mix(mix(codes + band).sum(axis=1, dtype=np.uint64)).astype(np.int64))
+            yield pd.DataFrame({"row": batch["row"], "bytes": batch["vector"].map(len), "bands": bands})
+
+    return draw
 
 
 def weighted_jaccard(a: bytes, b: bytes, frequency: np.ndarray) -> float:
@@ -223,15 +224,18 @@ def _block_links(placed: DataFrame, probes: DataFrame, vectors: DataFrame, compa
 
 
 def _linked(texts: DataFrame, frequency: np.ndarray, threshold: float) -> DataFrame:
-    """``node, component`` for the texts (``row, bands, vector``) that have a near duplicate among them.
+    """``node, component`` for the texts (``row, vector``) that have a near duplicate among them.
 
     Between rounds, texts carry the smallest label seen along their links.  Equal labels imply a path of links, so
     texts that share one need no comparison; the components themselves are computed once, from all links.
     """
-    buckets = texts.select("row", F.length("vector").alias("bytes"), F.explode("bands").alias("bucket"))
+    drawn = stored(texts.mapInPandas(_draw(frequency), "row long, bytes int, bands array<long>"), "near-draws")
+    buckets = drawn.select("row", "bytes", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("low")).where("n > 1")
     members = stored(buckets.join(shared, "bucket"), "near-buckets")
-    vectors = stored(texts.select("row", "vector").join(members.select("row").distinct(), "row"), "near-vectors")
+    # The stored list of rows has a known size: Spark sends it to all tasks if it is small, and only else moves the vectors.
+    compared = stored(members.select("row").distinct(), "near-compared")
+    vectors = stored(texts.join(compared, "row", "left_semi"), "near-vectors")
     pairs = members.where("row != low").select(F.col("low").alias("src"), F.col("row").alias("dst")).distinct()
     links = [stored(_verified(pairs, vectors, frequency, threshold), "near-links")]
     members = members.where("row != low").select("bucket", "row", "bytes")
@@ -261,14 +265,16 @@ def _linked(texts: DataFrame, frequency: np.ndarray, threshold: float) -> DataFr
 
 def _classes(docs: DataFrame, number: Column, threshold: float) -> DataFrame:
     """``row, doc_id, keep, class_size``: ``keep`` is the smallest ``doc_id`` of the class and its row number."""
-    frequency = rarity(docs)
     described = stored(docs.select(number.alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
-        _describe(frequency), "row long, doc_id string, content string, bands array<long>, vector binary")
+        _describe, "row long, doc_id string, content string, vector binary")
         .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "near-texts")
     narrow = described.select("row", "doc_id", F.coalesce("content", F.col("row").cast("string")).alias("content"))
     firsts = narrow.groupBy("content").agg(F.min("row").alias("first"))
-    texts = described.join(firsts.select(F.col("first").alias("row")), "row", "left_semi").select("row", "bands", "vector")
-    linked = _linked(texts, np.ones_like(frequency), threshold).select(F.col("node").alias("first"), "component")
+    copies = stored(narrow.join(firsts, "content").where("row != first").select("row"), "near-copies")
+    texts = described.where(F.length("vector") > 0).select("row", "vector").join(copies, "row", "left_anti")
+    # Weights differ by up to RARITY_RANGE: this bound keeps every pair whose plain similarity reaches the threshold.
+    least = threshold / (threshold + (1 - threshold) * RARITY_RANGE)
+    linked = _linked(texts, rarity(texts), least).select(F.col("node").alias("first"), "component")
     placed = stored(narrow.join(firsts.join(linked, "first", "left"), "content").select(
         "row", "doc_id", F.coalesce("component", "first").alias("class")), "near-placed")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
@@ -280,8 +286,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, class_size`` for each row of ``docs`` (``doc_id``, ``text``).
 
     A class is a connected group of texts whose shingles have a Jaccard similarity of at least ``threshold``, repeats
-    counted; its id is its smallest ``doc_id``.  Texts of fewer than five words are only alike when their words are the same, and a null or
-    wordless text is alike to none.  Other columns are ignored; repeated rows are each returned.
+    counted; weights can let in pairs up to a hundredth below it.  Its id is its smallest ``doc_id``.  Texts of
+    fewer than five words are only alike when their words are the same, and a null or wordless text is alike to none.  Other columns are ignored; repeated rows are each returned.
     """
     return _classes(docs, F.monotonically_increasing_id(), threshold).select(
         "doc_id", F.col("keep.doc_id").alias("class_id"), "class_size")

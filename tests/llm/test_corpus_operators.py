@@ -157,22 +157,33 @@ def test_secrets_do_not_depend_on_the_size_of_the_corpus(spark):
         assert [len(secrets.scan(key, ratios)[1]) for key in keys] == [1] * len(keys)
 
 
+def plain_similarity(a: str | None, b: str | None) -> float:
+    """Jaccard similarity of five-word shingles, repeats counted; texts with the same words are alike."""
+    words = [re.findall("[a-z0-9]+", (t or "").lower()) for t in (a, b)]
+    if words[0] == words[1]:
+        return float(bool(words[0]))
+    left, right = (Counter(zip(*(w[k:] for k in range(5)))) for w in words)
+    return (left & right).total() / max(1, (left | right).total())
+
+
+def changed(text: str, places: list[int]) -> str:
+    words = text.split()
+    for place in places:
+        words[place] = f"new{place}"
+    return " ".join(words)
+
+
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     base = [made_text(k, 120) for k in range(12)]
     texts = list(base)
     for k in range(60):  # a drifting group: each text changes a word of an earlier one
-        words = texts[-1 if k % 3 else 0].split()
-        words[(k * 7) % 120] = f"new{k}"
-        texts.append(" ".join(words))
+        texts.append(changed(texts[-1 if k % 3 else 0], [(k * 7) % 120]))
     texts += [texts[0], "ka to", "ka, TO", "", None, "!!"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("class", F.lit(1))
-    frequency = near_dedup.rarity(docs)
-    vectors = [np.sort(near_dedup.shingle_hashes([t or ""])[0] >> np.uint64(32)).astype("<u4").tobytes() for t in texts]
     classes = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            same = vectors[a] and vectors[b] and near_dedup.weighted_jaccard(vectors[a], vectors[b], frequency) >= 0.8
-            if same or (a, b) == (74, 73):
+            if plain_similarity(texts[a], texts[b]) >= 0.8:
                 old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
                 classes = [new if c == old else c for c in classes]
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
@@ -181,6 +192,25 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(classes))
 
 
+def test_near_duplicates_are_found_down_to_the_threshold_and_not_below(spark):
+    near, far = [10, 60], [10, 30, 50, 70]  # similarities of about 0.84 and 0.71
+    texts = {k: made_text(k, 120) for k in range(300)}
+    copies = {1000 + k: changed(texts[k], near if k < 200 else far) for k in texts}
+    assert min(plain_similarity(texts[k], copies[1000 + k]) for k in range(200)) >= 0.8
+    docs = spark.createDataFrame([*texts.items(), *copies.items()], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {k: k for k in texts} | {k: k - 1000 if k < 1200 else k for k in copies}
+
+
+def test_near_duplicates_of_odd_tables(spark):
+    long = made_text(5, 60_000)
+    rows = [(1, long), (2, long + " end"), (3, "ka to mi re sun ka"), (3, "ka to mi re sun ka"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, near_dedup.near_duplicates(docs).collect()), key=str)
+    assert found == [(1, 1, 2), (2, 1, 2), (3, 3, 2), (3, 3, 2), (None, None, 1)]
+    assert near_dedup.near_duplicates(docs.limit(0)).isEmpty() and near_dedup.drop_near_duplicates(docs).count() == 3
+
+
 def test_near_copies_that_hold_a_third_of_the_rows_form_one_class(spark):
     base, texts = made_text(0, 120).split(), [made_text(1000 + k, 120) for k in range(80)]
     for k in range(40):
