@@ -7,6 +7,8 @@ stay free of paths.  Parameters keep their documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.plans import clinical, dimensions, occurrences, quality, readings, reporting
@@ -472,3 +474,45 @@ def occurrence_reopen_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_unit_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.reading_unit_mismatch(*_t(spark, data_dir, "observation"))
+
+
+# Whole records and open work ---------------------------------------------------------------------
+
+def clinical_store_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the sound clinical rows into ``store`` (or a fresh one) and report those set aside."""
+    from carestar.sources.store import clinical_store_load as load
+
+    return load(spark, data_dir, store)
+
+
+def patient_timeline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every patient's events on one timeline, stored by patient under ``out_dir``."""
+    from carestar.plans import records
+
+    timeline = records.patient_timeline(*_t(spark, data_dir, "encounter", "observation", "medication_request"))
+    return records.write_timeline(timeline, f"{out_dir or _scratch(spark, 'timeline')}/patient_timeline")
+
+
+def patient_record_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patients registered twice merged into one record, with all tables written anew under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.merged_records_snapshot(spark, data_dir, out_dir or _scratch(spark, "merged-records"))
+
+
+def open_work_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Who gets which open occurrence that nobody holds; the fact with it is written under ``out_dir``.
+
+    The assignment date is that of ``now``, by default the present time.
+    """
+    from carestar.plans import publish
+
+    moment = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return publish.open_work_snapshot(spark, data_dir, out_dir or _scratch(spark, "open-work"), moment)
+
+
+def task_flow_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences in each status at the end of every day, per priority."""
+    from carestar.plans import workload
+
+    return workload.task_flow_by_day(*_t(spark, data_dir, "fact_status_change", "dim_task_definition"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import key_to_date
-from carestar.plans import dimensions, occurrences, quality, refresh
+from carestar.plans import dimensions, occurrences, quality, records, refresh, workload
 from carestar.sources.scan import read_table
 
 NOW = _dt.datetime(2026, 2, 1)
@@ -86,6 +86,29 @@ def occurrence_status_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
                            "days_to_complete", "is_overdue")
 
 
+def open_work_snapshot(spark: SparkSession, data_dir: str, out_dir: str, now: _dt.datetime) -> DataFrame:
+    """Hand out open work that nobody holds, write the occurrence fact with it, and return who got what."""
+    fact, person = read_table(spark, data_dir, "fact_task_occurrence"), read_table(spark, data_dir, "dim_person")
+    assigned = write_new(workload.open_work_assignment(fact, person), f"{out_dir}/assignments")
+    write_new(workload.with_assignments(fact, assigned, now), f"{out_dir}/fact_task_occurrence.parquet")
+    return assigned
+
+
+def merged_records_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge patients registered twice; write all tables with surviving ids, and the list of replaced ids.
+
+    Returns the merged patients with their numbers of visits, readings and prescriptions.
+    """
+    patient = read_table(spark, data_dir, "patient")
+    ids = write_new(records.surviving_ids(patient), f"{out_dir}/patient_ids")
+    write_new(ids.where("old_id != id"), f"{out_dir}/replaced_patient_ids")
+    merged = records.merged_patients(patient)
+    write_new(merged.drop("merged_records"), f"{out_dir}/patient.parquet")
+    moved = [write_new(records.with_surviving_ids(read_table(spark, data_dir, name), ids), f"{out_dir}/{name}.parquet")
+             for name in ("encounter", "observation", "medication_request")]
+    return records.record_counts(merged, *moved)
+
+
 class QualityFailure(RuntimeError):
     """Raised when a quality run is asked to fail on violations and finds some."""
 
