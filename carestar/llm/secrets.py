@@ -8,7 +8,8 @@ under the second by enough is reported as a further secret.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,23 @@ def _ordered(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _touch(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a string from ``start`` to ``end`` touches any of ``spans``, in logarithmic time."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def touched(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
+    return touched
+
+
 def _steps(word: str) -> np.ndarray:
     """Index of each transition, the first from the start state, in a flat matrix."""
     code = _CODES[np.frombuffer(word.encode(), np.uint8)].astype(np.int64)
@@ -59,9 +77,9 @@ def _labelled(text: str) -> Iterator[tuple[int, str]]:
     A name may hold numbers, but its parts have four characters or more on average; those of random strings are shorter.
     Other strings may be secrets that no pattern knows, or plain numbers; they have no label.
     """
-    spans = known_secrets(text)
+    touched = _touch(known_secrets(text))
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end in spans):
+        if touched(*m.span()):
             yield 1, m[0]
         elif any(map(str.isalpha, m[0])):
             parts = _PART.findall(m[0])
@@ -112,9 +130,10 @@ def scan(text: str | None, ratios: np.ndarray, threshold: float = 12.0) -> tuple
     """
     text = text or ""
     known = known_secrets(text)
+    touched = _touch(known)
     more = [("markov", m.start(), m.end()) for m in _CANDIDATE.finditer(text)
             if any(map(str.isalpha, m[0]))
-            and not any(start < m.end() and m.start() < end for _, start, end in known)
+            and not touched(*m.span())
             and ratios[_steps(m[0])].sum() >= threshold]
     return _ordered(known), _ordered(known + more)
 
