@@ -21,10 +21,14 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.llm.storage import stored
+
 SKIPPED_FRAME = b"P*M\x18\x00\x00\x00\x00"
 DICTIONARY_FRAME = b"\x5d\x2a\x4d\x18"
 #: Bytes of records on which an archive's dictionary is built, and the dictionary's size.
 SAMPLE_BYTES, DICTIONARY_BYTES = 4 << 20, 64 << 10
+#: Bytes of a record that count for the dictionary, so that a few long records can't stand for all.
+SLICE = 64 << 10
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -49,23 +53,27 @@ def build_record(page_id: object, url: str | None, payload: bytes, digest: str,
 def compress_archive(records: Iterator[bytes]) -> Iterator[bytes]:
     """The dictionary's frame, made from the first records, then a frame for each record.
 
-    Too few or too small records for a dictionary are compressed without one.
+    Too few or too small records for a dictionary are compressed without one.  Until there are enough, long records wait in
+    compressed form.
     """
-    first, held = [], 0
+    pack, loose = (zstandard.ZstdCompressor(level=level, write_checksum=True) for level in (3, 1))
+    first, slices, held = [], [], 0
     for record in records:
-        first.append(record)
-        held += len(record)
+        first.append(loose.compress(record) if len(record) > SLICE else record)
+        slices.append(record[:SLICE])
+        held += len(slices[-1])
         if held > SAMPLE_BYTES:
             break
-    pack = zstandard.ZstdCompressor(level=3, write_checksum=True)
-    if len(first) > 10:
+    if len(slices) > 10:
         try:
-            trained = zstandard.train_dictionary(DICTIONARY_BYTES, first, k=512, d=8)
+            trained = zstandard.train_dictionary(DICTIONARY_BYTES, slices, k=512, d=8)
             yield DICTIONARY_FRAME + struct.pack("<I", len(trained.as_bytes())) + trained.as_bytes()
             pack = zstandard.ZstdCompressor(level=3, write_checksum=True, dict_data=trained)
         except zstandard.ZstdError:
             pass
-    yield from map(pack.compress, first)
+    unpack = zstandard.ZstdDecompressor()
+    for record, piece in zip(first, slices, strict=True):
+        yield pack.compress(record if len(piece) < SLICE or record == piece else unpack.decompress(record))
     yield from map(pack.compress, records)
 
 
@@ -78,13 +86,18 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 32 << 20, r
     """
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    own = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    shared = (own.where(F.col("size") >= revisit_bytes).groupBy("digest", "size")
+    own = pages.select("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "url", "html",
+                       F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    narrow = stored(own.select("page_id", "page", "digest", "size"), "payloads")
+    shared = (narrow.where(F.col("size") >= revisit_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    archives = (own.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
-    marked = own.join(shared, ["digest", "size"], "left").select(
-        F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response")).cast("string").alias("refers_to"),
-        F.col("page_id").cast("string"), "url", "html", "digest")
+    revisits = narrow.where(F.col("size") >= revisit_bytes).join(shared, "digest").where(
+        ~F.col("page_id").eqNullSafe(F.col("response"))).select("page", "digest", F.col("response").cast("string").alias("refers_to"))
+    archives = (narrow.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
+    # Both sides lie by page and digest already, so the join moves no html again.
+    spread = (own.repartition(archives, "page", "digest").join(
+        revisits.distinct().repartition(archives, "page", "digest"), ["page", "digest"], "left")
+        .select("refers_to", F.col("page_id").cast("string"), "url", "html", "digest"))
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples())
@@ -93,7 +106,6 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 32 << 20, r
         for frame in compress_archive(records):
             yield pd.DataFrame({"frame": [frame]})
 
-    spread = marked.repartition(archives, F.xxhash64("page_id", "url"))
     (spread.mapInPandas(archive, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", SKIPPED_FRAME.decode("latin-1")).text(path))
 
