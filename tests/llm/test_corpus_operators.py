@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -100,6 +101,23 @@ def test_token_rollup_follows_changes_and_ignores_repeated_batches(spark, ranks,
     assert found == {("s", "bb", "v2", 1, 3), ("t", None, "v1", 1, 1)}
 
 
+def test_token_rollup_equals_a_replay_whatever_the_order_of_batches(spark, ranks, tmp_path):
+    rng, plain = random.Random(3), bpe.encoding(open(ranks, "rb").read())
+    changes = [(rng.randrange(12), k, rng.random() < 0.3, made_text(k, rng.randint(0, 5)), rng.choice("st"), "aa") for k in range(60)]
+    newest = {c[0]: c for c in changes}.values()
+    expected = {(s, "aa", "v1", len(t), sum(t)) for s in "st"
+                if (t := [len(plain.encode_ordinary(c[3])) for c in newest if c[4] == s and not c[2]])}
+    rng.shuffle(changes)
+    rollup = TokenRollup(spark, str(tmp_path / "rollup"))
+    kinds = "doc_id long, revision int, deleted boolean, text string, source string, lang string"
+    for k in range(4):
+        rollup.commit(f"batch {k}", spark.createDataFrame(changes[k * 15:k * 15 + 15], kinds), "v1", ranks)
+    assert {tuple(r) for r in rollup.totals().collect()} == expected
+    before = rollup.totals().collect()
+    assert rollup.commit("none", spark.createDataFrame([], kinds), "v1", ranks) and rollup.totals().exceptAll(
+        spark.createDataFrame(before, rollup.totals().schema)).isEmpty()
+
+
 def test_leaks_equal_a_comparison_with_every_item(spark):
     items = [(k, made_text(1000 + k, 8 + 3 * k)) for k in range(18)] + [(90, "too few words here"), (91, None), (92, "")]
     texts = [made_text(k, 300) for k in range(40)] + [None, "", "ka"]
@@ -173,6 +191,19 @@ def changed(text: str, places: list[int]) -> str:
     return " ".join(words)
 
 
+def test_secret_scan_of_long_texts_takes_linear_time(spark):
+    """All secrets here are made up."""
+    texts = [" ".join(f"token=abcdef{k} plain_name_of_thing_{k} x{k:024x}" for k in range(n)) for n in (1500, 15_000)]
+    ratios, seconds = np.zeros((secrets.START + 1) * secrets.START), []
+    for text in texts:
+        start = time.process_time()
+        known, spans = secrets.scan(text, ratios, threshold=0.0)
+        seconds.append(time.process_time() - start)
+        covered = [(a, b) for _, a, b in known]
+        assert all(kind != "markov" or "plain_name" in text[a:b] for kind, a, b in spans) and len(covered) == text.count("x0") * 2
+    assert seconds[1] < 40 * seconds[0]
+
+
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     base = [made_text(k, 120) for k in range(12)]
     texts = list(base)
@@ -290,6 +321,15 @@ def test_every_training_pass_covers_all_texts(spark, monkeypatch):
     assert len(seen) > 2 and seen[1:] == pytest.approx([vocabulary.total] * (len(seen) - 1), rel=1e-3)
 
 
+def test_an_archive_that_starts_with_a_long_page_has_a_dictionary():
+    records = [made_text(1, 400_000).encode(), *(f"<html><head><title>{made_text(k, 3)}</title></head><body class='page'>".encode() * 2
+                                                  for k in range(2000))]
+    frames = list(warc.compress_archive(iter(records)))
+    assert frames[0][:4] == warc.DICTIONARY_FRAME and len(frames) == len(records) + 1
+    plain = warc.zstandard.ZstdCompressor(level=3)
+    assert sum(map(len, frames[2:])) < 0.7 * sum(len(plain.compress(r)) for r in records[1:])
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     html = [f"<p>{made_text(k, 300)}</p>" for k in range(60)]
     rows = [(k, f"http://a.example/{k}", h) for k, h in enumerate(html)]
