@@ -20,8 +20,6 @@ from carestar.sources.load import CLINICAL, apply_defaults, batch_id, committed_
 from carestar.sources.scan import conform, table_path
 from carestar.sources.schema import SPECS, TableSpec
 
-REJECTS = "table_name string, row_key string, rule string"
-
 
 def _given(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns that ``df`` has, in their types, with lower-case ids."""
@@ -86,7 +84,7 @@ def store_load(spark: SparkSession, batch: dict[str, DataFrame], store: str, bat
     """
     root = store.rstrip("/")
     commits = committed_batches(spark, root)
-    done = commits.where(F.col("batch_id").startswith(batch_key)).first() if commits is not None else None
+    done = commits.where(F.regexp_replace("batch_id", "-[0-9a-f]{12}$", "") == batch_key).first() if commits is not None else None
     load = done["batch_id"] if done else f"{batch_key}-{uuid.uuid4().hex[:12]}"
     if not done:
         parents: dict[str, DataFrame] = {}
