@@ -195,14 +195,19 @@ def _overlaps(frequency: np.ndarray, threshold: float) -> Callable[[pd.DataFrame
             at[known[at] != own] = len(known)
             weigh = lambda codes: frequency[(codes & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - FREQUENCY_BITS)].astype(float)
             weights, total = weigh(known), np.add.reduceat(weigh(own), starts[:-1])
-            rows, labels = texts["row"].to_numpy(), texts["label"].to_numpy()
-            for k, (row, label) in enumerate(zip(probes["row"], probes["label"], strict=True)):
+            rows, labels, probe_labels = texts["row"].to_numpy(), texts["label"].to_numpy(copy=True), probes["label"].to_numpy(copy=True)
+            for k, row in enumerate(probes["row"]):
                 held = theirs_at[limits[k]:limits[k + 1]]
                 shared = np.zeros(len(known) + 1)
                 shared[held] = weights[held]
                 both = np.add.reduceat(shared[at], starts[:-1])
-                alike = rows[(labels != label) & (both >= threshold * (total + weights[held].sum() - both))]
-                found.append(np.column_stack((np.minimum(alike, row), np.maximum(alike, row))))
+                alike = np.flatnonzero((labels != probe_labels[k]) & (both >= threshold * (total + weights[held].sum() - both)))
+                # Texts with one label are joined already: a link to one of them joins all.
+                joined, first = np.unique(labels[alike], return_index=True)
+                linked = rows[alike[first]]
+                found.append(np.column_stack((np.minimum(linked, row), np.maximum(linked, row))))
+                for own in (labels, probe_labels):
+                    own[np.isin(own, joined)] = probe_labels[k]
         return pd.DataFrame(np.concatenate(found), columns=["src", "dst"])
 
     return compare
@@ -296,5 +301,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with all its columns, less all but one row of each class: the one with the smallest ``doc_id``."""
     docs, row = numbered(docs, "near-docs")
-    extra = _classes(docs, F.col(row), threshold).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row))
+    # Stored, the list has a known size, so that the texts only move if it is too long to be sent to all tasks.
+    extra = stored(_classes(docs, F.col(row), threshold).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row)),
+                   "near-extra")
     return docs.join(extra, row, "left_anti").drop(row)
