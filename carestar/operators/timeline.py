@@ -31,11 +31,12 @@ def epoch_micros(ts) -> Column:
     return seconds * MICROS_PER_SECOND + fraction
 
 
-def next_within(df: DataFrame, key: str, ts: str, horizon_seconds: int, out: str = "next_ts") -> DataFrame:
+def next_within(df: DataFrame, key: str, ts: str, horizon_seconds: int, out: str = "next_ts",
+                among: Column | None = None) -> DataFrame:
     """Rows of ``df`` whose key has a later row at most ``horizon_seconds`` after them.
 
     ``out`` is the earliest timestamp strictly after the row's own, within the
-    horizon.  Rows tied on the timestamp do not follow each other.  Each row is
+    horizon; only rows where ``among`` holds count as followers.  Rows tied on the timestamp do not follow each other.  Each row is
     windowed with its own slice and, as a candidate, with the previous slice;
     the slice width equals the horizon, so the answer always lies in the row's
     slice or the next.
@@ -54,7 +55,7 @@ def next_within(df: DataFrame, key: str, ts: str, horizon_seconds: int, out: str
         .select(*cols, "_m", F.col("_copy.s").alias("_s"), F.col("_copy.anchor").alias("_anchor"))
     )
     w = Window.partitionBy(key, "_s").orderBy("_m").rangeBetween(1, width)
-    found = staged.withColumn(out, F.min(ts).over(w))
+    found = staged.withColumn(out, F.min(ts if among is None else F.when(among, F.col(ts))).over(w))
     return found.where(F.col("_anchor") & F.col(out).isNotNull()).select(*cols, out)
 
 

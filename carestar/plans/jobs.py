@@ -516,3 +516,17 @@ def task_flow_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.plans import workload
 
     return workload.task_flow_by_day(*_t(spark, data_dir, "fact_status_change", "dim_task_definition"))
+
+
+def assignee_overdue_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each assignee's longest run of completions after the due date."""
+    from carestar.plans import punctuality
+
+    return punctuality.assignee_overdue_streaks(*_t(spark, data_dir, "fact_task_occurrence", "dim_person"))
+
+
+def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished visits that an unplanned one followed within 30 days, per practitioner and month."""
+    from carestar.plans import punctuality
+
+    return punctuality.readmission_within_30_days(*_t(spark, data_dir, "encounter"))

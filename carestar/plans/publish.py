@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import key_to_date
-from carestar.plans import dimensions, occurrences, quality, records, refresh, workload
+from carestar.plans import dimensions, integrity, occurrences, quality, records, refresh, workload
+from carestar.session import scratch_dir
 from carestar.sources.scan import read_table
 
 NOW = _dt.datetime(2026, 2, 1)
@@ -118,10 +119,11 @@ def data_quality_publish(spark: SparkSession, data_dir: str, out_dir: str, fail_
     """Check every declared rule; write the violation rows and their counts; optionally fail.
 
     The violation rows are written once and the counts are computed from the
-    written rows, so the report and the rows always agree.
+    written rows, so the report and the rows always agree.  Each table is scanned once.
     """
     tables = {n: read_table(spark, data_dir, n) for n in quality.STORED}
-    rows = write_new(quality.all_violations(tables), f"{out_dir}/violations")
+    tagged = write_new(integrity.tagged_rows(tables), scratch_dir(spark, "tagged-rows"))
+    rows = write_new(integrity.violations(tagged), f"{out_dir}/violations")
     counts = write_new(quality.violation_counts(rows), f"{out_dir}/violation_counts")
     if fail_on_violation:
         total = counts.agg(F.sum("violations")).first()[0] or 0
