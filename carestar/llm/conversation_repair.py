@@ -144,7 +144,7 @@ def repair_conversations(turns: DataFrame, run: int = RUN) -> tuple[DataFrame, D
     ``audit`` of the cheapest edits.  The second has the repaired turns: ``conv_id, place, step, edit, role, text``, in the
     order of ``place`` and ``step``.
 
-    Turns without a number come first, and those with equal numbers are ordered by role and text.  A null role or text
+    Turns without a number come first, and those with equal numbers are ordered by role and a digest of the text.  A null role or text
     counts as one space, and all rows with a null ``conv_id`` are one conversation.  Other columns are ignored.
     """
     key, number = turns.schema["conv_id"].dataType, F.monotonically_increasing_id()
