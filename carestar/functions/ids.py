@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,15 @@ def content_uuid(*cols: str) -> Column:
     digest = F.sha2(values, 256)
     parts = [F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat_ws("-", *parts)
+
+
+def keyed_code(value, secret: str) -> Column:
+    """HMAC-SHA-256 of a text under ``secret``, in hex.
+
+    Query plans show what the secret can be read from, so guard event logs like the secret itself.
+    """
+    key = secret.encode()
+    padded = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    masked = lambda mask: F.lit(bytes(b ^ mask for b in padded))
+    text = (F.col(value) if isinstance(value, str) else value).cast("binary")
+    return F.sha2(F.concat(masked(0x5C), F.unhex(F.sha2(F.concat(masked(0x36), text), 256))), 256)

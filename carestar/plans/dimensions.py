@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestar.functions.dates import OPEN_END, date_key, ntz_literal
+from carestar.functions.dates import OPEN_END, date_key, key_to_date, ntz_literal
 from carestar.operators.keys import dense_keys, max_key
 from carestar.operators.latest import latest_by
 from carestar.sources.schema import CADENCES, PRIORITIES, SPECS
@@ -80,6 +80,15 @@ def date_dimension(spark: SparkSession, start: _dt.date, end: _dt.date, holidays
                       "fiscal_year", "fiscal_quarter")
 
 
+def used_years(occurrence: DataFrame, log: DataFrame) -> tuple[_dt.date, _dt.date] | None:
+    """First day of the first year and last day of the last one that a date key names; None without any."""
+    keys = [occurrence.select(F.explode(F.array("assigned_date_key", "due_date_key", "completed_date_key")).alias("key")),
+            log.select(F.col("change_date_key").alias("key"))]
+    year = F.year(key_to_date("key"))
+    first, last = keys[0].unionByName(keys[1]).agg(F.min(year), F.max(year)).first()
+    return None if first is None else (_dt.date(first, 1, 1), _dt.date(last, 12, 31))
+
+
 # People (type 2) ----------------------------------------------------------------------------------
 
 def assign_surrogate_keys(person_change: DataFrame, dim_person: DataFrame) -> DataFrame:

@@ -530,3 +530,55 @@ def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.plans import punctuality
 
     return punctuality.readmission_within_30_days(*_t(spark, data_dir, "encounter"))
+
+
+def completion_time_curve(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of assigned work still open after each day, per priority, as known on ``as_of`` (by default today)."""
+    from carestar.plans import punctuality
+
+    return punctuality.completion_time_curve(*_t(spark, data_dir, "fact_task_occurrence", "dim_task_definition"), as_of or dt.date.today())
+
+
+# Vital signs, research and retention --------------------------------------------------------------
+
+def deterioration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each patient's early-warning score turned critical."""
+    from carestar.plans import vitals
+
+    return vitals.deterioration_alerts(*_t(spark, data_dir, "observation"))
+
+
+def medication_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean readings before and after patients start each medication."""
+    from carestar.plans import vitals
+
+    return vitals.medication_response(*_t(spark, data_dir, "medication_request", "observation"))
+
+
+def co_prescribed_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of medications that the same patients got within a month."""
+    from carestar.plans import pathways
+
+    return pathways.co_prescribed_medications(*_t(spark, data_dir, "medication_request"))
+
+
+def deidentified_readings_extract(spark: SparkSession, data_dir: str, secret: str, k: int = 5) -> DataFrame:
+    """Numeric readings for research, under codes that only holders of ``secret`` can compute."""
+    from carestar.plans import research
+
+    return research.deidentified_readings_extract(*_t(spark, data_dir, "patient", "observation"), secret, k)
+
+
+def patient_retention_purge(spark: SparkSession, data_dir: str, cutoff: dt.datetime, out_dir: str | None = None) -> DataFrame:
+    """Patients not seen since ``cutoff``; they and their records are archived in a new snapshot under ``out_dir``."""
+    from carestar.plans import retention
+
+    return retention.patient_retention_purge(spark, data_dir, out_dir or _scratch(spark, "retention"), cutoff)
+
+
+def calendar_dimension_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """The calendar of all years that the task star uses, published with the statuses under ``out_dir``."""
+    from carestar.plans import publish
+
+    moment = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return publish.calendar_dimension_build(spark, data_dir, out_dir or _scratch(spark, "calendar"), moment)

@@ -76,3 +76,32 @@ def occurrence_reopen_report(log: DataFrame, occurrence: DataFrame, task: DataFr
     t = task.select("task_definition_key", "task_code")
     return per.join(o, "occurrence_key", "inner").join(t, "task_definition_key", "left").select(
         "occurrence_key", "occurrence_id", "task_code", "reopens", "first_reopened_at", "last_reopened_at")
+
+
+def co_prescribed_medications(medication_request: DataFrame, days: int = 30) -> DataFrame:
+    """Pairs of medications that patients got at most ``days`` apart, with the share of either one's patients.
+
+    A patient's prescriptions shrink to the first and last of each medication in each period of ``days``.  Those of one
+    period are always near enough; those of neighbouring periods are if the last of one and the first of the other are.
+    So the work depends on how many medications a patient has, not on how often they are prescribed.
+    """
+    width = days * MICROS_PER_DAY
+    given = (medication_request.where(~norm_text("status").eqNullSafe(F.lit("cancelled")))
+             .select("patient_id", norm_text("medication_name").alias("medication"), epoch_micros("created_at").alias("moment")))
+    spans = given.where("moment is not null").groupBy(
+        "patient_id", "medication", F.floor(F.col("moment") / F.lit(width)).alias("period")).agg(
+        F.min("moment").alias("first"), F.max("moment").alias("last"))
+    earlier = spans.select("patient_id", "period", F.col("medication").alias("one"), "last")
+    later = spans.select("patient_id", F.col("medication").alias("other"), "first", F.explode(F.array(F.lit(0), F.lit(1))).alias("back"),
+                         "period").withColumn("period", F.col("period") - F.col("back"))
+    near = F.when(F.col("back") == 0, F.col("one") < F.col("other")).otherwise(
+        (F.col("one") != F.col("other")) & (F.col("first") - F.col("last") <= width))
+    pairs = earlier.join(later, ["patient_id", "period"]).where(near).select(
+        "patient_id", F.least("one", "other").alias("medication_a"), F.greatest("one", "other").alias("medication_b")).distinct()
+    together = pairs.groupBy("medication_a", "medication_b").agg(F.count(F.lit(1)).alias("patients"))
+    takers = given.select("medication", "patient_id").distinct().groupBy("medication").agg(F.count("patient_id").alias("takers"))
+    for side in ("a", "b"):
+        mine = takers.select(F.col("medication").alias(f"medication_{side}"), F.col("takers").alias(f"takers_{side}"))
+        together = together.join(mine, f"medication_{side}")
+    return together.select("medication_a", "medication_b", "patients", (F.col("patients") / F.col("takers_a")).alias("share_a"),
+                           (F.col("patients") / F.col("takers_b")).alias("share_b"))

@@ -13,10 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.functions.dates import key_to_date
+from carestar.functions.dates import key_to_date, ntz_literal
 from carestar.plans import dimensions, integrity, occurrences, quality, records, refresh, workload
 from carestar.session import scratch_dir
-from carestar.sources.scan import read_table
+from carestar.sources.load import status_dimension
+from carestar.sources.scan import read_table, table_path
+from carestar.sources.snapshot import new_snapshot, publish_snapshot
 
 NOW = _dt.datetime(2026, 2, 1)
 AS_OF = _dt.date(2026, 1, 1)
@@ -110,6 +112,33 @@ def merged_records_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     return records.record_counts(merged, *moved)
 
 
+def calendar_publish(dates: DataFrame, statuses: DataFrame, out_dir: str) -> str:
+    """Publish the calendar and the statuses together, or raise and publish neither if either breaks a declared rule.
+
+    Returns the published folder.
+    """
+    spark, folder = dates.sparkSession, new_snapshot(out_dir)
+    written = {name: write_new(df, table_path(folder, name)) for name, df in
+               (("dim_date", dates), ("dim_occurrence_status", statuses))}
+    broken = integrity.violations(write_new(integrity.tagged_rows(written), f"{folder}/tagged_rows"))
+    faults = [f"{r.table_name} {r.rule} ({r['count']})" for r in broken.groupBy("table_name", "rule").count().collect()]
+    if faults:
+        raise QualityFailure(f"not published: {', '.join(sorted(faults))}")
+    publish_snapshot(spark, folder)
+    return folder
+
+
+def calendar_dimension_build(spark: SparkSession, data_dir: str, out_dir: str, now: _dt.datetime) -> DataFrame:
+    """Publish a calendar of all years that the star's date keys name, and the statuses; return the calendar."""
+    years = dimensions.used_years(read_table(spark, data_dir, "fact_task_occurrence"), read_table(spark, data_dir, "fact_status_change"))
+    first, last = years or (now.date(), now.date() - _dt.timedelta(1))
+    dates = dimensions.date_dimension(spark, first, last)
+    for column in ("created_on", "updated_on"):
+        dates = dates.withColumn(column, ntz_literal(now))
+    folder = calendar_publish(dates, status_dimension(spark, now), out_dir)
+    return read_table(spark, folder, "dim_date")
+
+
 class QualityFailure(RuntimeError):
     """Raised when a quality run is asked to fail on violations and finds some."""
 

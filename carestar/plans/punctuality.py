@@ -1,8 +1,10 @@
-"""Runs of late work per assignee, and patients who come back unplanned."""
+"""How long work stays open, runs of late work per assignee, and patients who come back unplanned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.dates import key_to_date, month_text
@@ -53,3 +55,23 @@ def readmission_within_30_days(encounter: DataFrame, days: int = 30) -> DataFram
     out = tally.groupBy("practitioner_id", "month").agg(F.sum("n").alias("finished_visits"), F.sum("r").alias("readmitted"))
     tenths = F.floor((F.col("readmitted") * 2000 + F.col("finished_visits")) / (F.col("finished_visits") * 2))
     return out.withColumn("readmission_pct", (tenths.cast("decimal(6,0)") / 10).cast("decimal(5,1)"))
+
+
+def completion_time_curve(occurrence: DataFrame, task: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per priority and day after assignment, the share of work that is still open then.
+
+    Work that isn't finished by ``as_of`` counts as open for as long as it has been watched, so slow work isn't left out as
+    it is from a mean over finished work.  Occurrences are counted per priority and day before anything is put in order.
+    """
+    assigned, completed = key_to_date("assigned_date_key"), key_to_date("completed_date_key")
+    done = F.coalesce(F.col("status_key") == COMPLETED, F.lit(False))
+    finished = done & (completed <= F.lit(as_of))
+    watched = (occurrence.where(assigned.isNotNull() & ~(done & completed.isNull()))
+               .select("task_definition_key", finished.alias("finished"),
+                       F.datediff(F.when(finished, completed).otherwise(F.lit(as_of)), assigned).alias("day_no")))
+    counts = (watched.where("day_no >= 0").join(task.select("task_definition_key", "priority"), "task_definition_key", "left")
+              .groupBy("priority", "day_no").agg(F.count(F.lit(1)).alias("ended"), F.count_if("finished").alias("completed")))
+    days = Window.partitionBy("priority")
+    at_risk = counts.withColumn("at_risk", F.sum("ended").over(days.orderBy(F.desc("day_no")))).where("completed > 0")
+    still_open = F.product(1 - F.col("completed") / F.col("at_risk")).over(days.orderBy("day_no"))
+    return at_risk.select("priority", "day_no", "at_risk", "completed", still_open.alias("share_open"))

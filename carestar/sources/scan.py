@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.sources.schema import SPECS, TableSpec
+from carestar.sources.schema import FEED_TABLES, SPECS, STORED_TABLES, TableSpec
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def typed_scan(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     """Every stored table (or those named), read and conformed."""
-    names = names or [n for n in SPECS]
+    names = names or [t.name for t in STORED_TABLES + FEED_TABLES]
     return {n: read_table(spark, data_dir, n) for n in names}
 
 

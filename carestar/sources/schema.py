@@ -269,6 +269,46 @@ FACT_STATUS_CHANGE = TableSpec(
     comment="Append-only log of status transitions of occurrences",
 )
 
+DIM_DATE = TableSpec(
+    "dim_date",
+    (
+        Col("date_key", I, True, comment="The day as YYYYMMDD"),
+        Col("full_date", D, True),
+        Col("day_of_week", SH, True, comment="1 is Sunday, 7 is Saturday"),
+        Col("day_name", S, True, 10),
+        Col("day_of_month", SH, True),
+        Col("day_of_year", SH, True),
+        Col("week_of_year", SH, True, comment="Weeks start on Sunday; week 1 holds January 1"),
+        Col("month_number", SH, True),
+        Col("month_name", S, True, 10),
+        Col("quarter", SH, True),
+        Col("year", SH, True),
+        Col("is_weekend", B, True),
+        Col("is_holiday", B, True, default=False),
+        Col("fiscal_year", SH),
+        Col("fiscal_quarter", SH),
+    ) + _AUDIT,
+    unique=(("date_key",), ("full_date",)),
+    predicates={"quarter_range": "quarter BETWEEN 1 AND 4"},
+    comment="One row per calendar day",
+)
+
+DIM_OCCURRENCE_STATUS = TableSpec(
+    "dim_occurrence_status",
+    (
+        Col("status_key", L, True),
+        Col("status_code", S, True, 50),
+        Col("status_label", S, True, 100),
+        Col("status_category", S, True, 50),
+        Col("is_terminal", B, True, default=False, comment="Whether an occurrence stays in this status"),
+        Col("sort_order", SH, True),
+        Col("is_active", B, True, default=False),
+    ) + _AUDIT,
+    unique=(("status_key",), ("status_code",)),
+    domains={"status_code": tuple(s[1] for s in STATUSES), "status_category": ("active", "terminal")},
+    comment="The statuses that an occurrence can have",
+)
+
 PERSON_CHANGE = TableSpec(
     "person_change",
     (
@@ -317,8 +357,9 @@ CLINICAL_TABLES = (PATIENT, PRACTITIONER, ENCOUNTER, OBSERVATION, MEDICATION_REQ
 STAR_TABLES = (DIM_PERSON, DIM_TASK_DEFINITION, FACT_TASK_OCCURRENCE, FACT_STATUS_CHANGE)
 FEED_TABLES = (PERSON_CHANGE, TASK_CHANGE, STATUS_EVENT)
 STORED_TABLES = CLINICAL_TABLES + STAR_TABLES
+DERIVED_TABLES = (DIM_DATE, DIM_OCCURRENCE_STATUS)
 
-SPECS: dict[str, TableSpec] = {t.name: t for t in CLINICAL_TABLES + STAR_TABLES + FEED_TABLES}
+SPECS: dict[str, TableSpec] = {t.name: t for t in STORED_TABLES + FEED_TABLES + DERIVED_TABLES}
 
 
 def spec(name: str) -> TableSpec:
