@@ -110,8 +110,9 @@ def build_index(heads: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame
     prefix = lambda bits: F.shiftright(F.col("key"), 64 - bits) + (1 << (bits - 1)) if bits else F.lit(0).cast("long")
     sizes = dict(heads.groupBy(prefix(depth).alias("prefix")).agg(F.sum(size)).toLocalIterator())
     directory = grow_directory(sizes, depth, bucket_bytes)
-    entries = heads.sparkSession.createDataFrame(
-        pd.DataFrame({"entry": range(len(directory)), "bucket": directory}), "entry long, bucket int")
+    # Once stored, the directory has a known size, so Spark looks buckets up without moving the texts while it is small.
+    entries = stored(heads.sparkSession.createDataFrame(
+        pd.DataFrame({"entry": range(len(directory)), "bucket": directory}), "entry long, bucket int"), "exact-directory")
     placed = heads.withColumn("entry", prefix(len(directory).bit_length() - 1)).join(entries, "entry")
     owned = (placed.select("bucket", "key", "row", "body").repartition(max(directory) + 1, "bucket")
              .sortWithinPartitions("bucket", "key", "row"))
@@ -144,5 +145,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows that ``exact_duplicates`` doesn't keep."""
     docs, row = numbered(docs, "exact-docs")
-    extra = _chained(docs, F.col(row)).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row))
+    extra = stored(_chained(docs, F.col(row)).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row)), "exact-extra")
     return docs.join(extra, row, "left_anti").drop(row)
