@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.storage import numbered, stored
+from carestar.llm.storage import numbered, stored, stored_alone
 
 #: Bytes of distinct texts that a task remembers before it starts a new local table.
 LOCAL_BYTES = 64 << 20
@@ -145,5 +145,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, less the rows that ``exact_duplicates`` doesn't keep."""
     docs, row = numbered(docs, "exact-docs")
-    extra = stored(_chained(docs, F.col(row)).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row)), "exact-extra")
+    extra = stored_alone(docs.sparkSession, lambda: _chained(docs, F.col(row)).where(F.col("row") != F.col("keep.row")).select(
+        F.col("row").alias(row)), "exact-extra")
     return docs.join(extra, row, "left_anti").drop(row)

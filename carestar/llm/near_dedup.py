@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.storage import numbered, stored
+from carestar.llm.storage import numbered, stored, stored_alone
 from carestar.llm.words import join_words, mix, portions, shingle_hashes, word_hashes
 from carestar.operators.graph import connected_components
 
@@ -302,6 +302,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with all its columns, less all but one row of each class: the one with the smallest ``doc_id``."""
     docs, row = numbered(docs, "near-docs")
     # Stored, the list has a known size, so that the texts only move if it is too long to be sent to all tasks.
-    extra = stored(_classes(docs, F.col(row), threshold).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(row)),
-                   "near-extra")
+    extra = stored_alone(docs.sparkSession, lambda: _classes(docs, F.col(row), threshold).where(
+        F.col("row") != F.col("keep.row")).select(F.col("row").alias(row)), "near-extra")
     return docs.join(extra, row, "left_anti").drop(row)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.session import scratch_dir
 
+#: Folders written so far by the step that ``stored_alone`` runs.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
@@ -15,10 +21,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     fixed by the write (such as row numbers) stay the same in every later use.
     """
     path = scratch_dir(df.sparkSession, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, step: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the result of ``step``, then delete the tables that it stored on the way; only the result may be used later."""
+    written: list[str] = []
+    outer = _passing.set(written)
+    try:
+        result = step()
+    finally:
+        _passing.reset(outer)
+    kept = stored(result, name)
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, written):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a longer name if ``df`` has that column already."""
     taken = {c.lower() for c in df.columns}

@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carestar.llm import bpe, decontaminate, exact_dedup, hidden_markov, jobs, language_id, near_dedup, quality, secrets, warc
+from carestar.llm import (bpe, decontaminate, exact_dedup, hidden_markov, jobs, language_id, near_dedup, quality, secrets,
+                          storage, warc)
 from carestar.llm.token_rollup import TokenRollup
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re", "sun"], "bb": ["ix", "vor", "dle", "quo", "zan"], "cc": ["bel", "fug", "hy", "pto", "wex"]}
@@ -267,6 +268,14 @@ def test_exact_duplicates_equal_a_grouping_by_text(docs):
     assert exact_dedup.exact_duplicates(empty(docs)).collect() == []
 
 
+def test_dropping_duplicates_leaves_only_the_texts_and_the_list_of_dropped_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_dir", lambda _, name: str(tmp_path / name))
+    docs = spark.createDataFrame([(1, "one  text"), (2, "one text"), (3, None), (4, ""), (5, "another")], "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 5]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["exact-docs", "exact-extra"]
+
+
 def test_directory_splits_only_overfull_buckets():
     sizes = {0: 60, 1: 50, 2: 5, 15: 300}
     directory = exact_dedup.grow_directory(sizes, 4, 100)
