@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from carestar.llm.storage import numbered, stored, stored_alone
 
 #: Bytes of distinct texts that a task remembers before it starts a new local table.
-LOCAL_BYTES = 64 << 20
+LOCAL_BYTES = 16 << 20
 BUCKET_BYTES = 16 << 20
 MAX_DEPTH = 24
 _TO_SPACE = bytes(32 if 9 <= b <= 13 else b for b in range(256))
