@@ -500,6 +500,13 @@ def patient_record_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish.merged_records_snapshot(spark, data_dir, out_dir or _scratch(spark, "merged-records"))
 
 
+def patient_record_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each patient's whole record as one document, written as JSON lines under ``out_dir``."""
+    from carestar.plans import publish
+
+    return publish.patient_record_export(spark, data_dir, out_dir or _scratch(spark, "patient-records"))
+
+
 def open_work_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Who gets which open occurrence that nobody holds; the fact with it is written under ``out_dir``.
 

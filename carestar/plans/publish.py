@@ -112,6 +112,22 @@ def merged_records_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     return records.record_counts(merged, *moved)
 
 
+def patient_record_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each patient's whole record as one line of JSON, and return the documents read back.
+
+    Visits, readings and prescriptions of unknown patients are written apart, under ``out_dir/unknown_patient``.
+    """
+    patient = read_table(spark, data_dir, "patient")
+    events = {name: read_table(spark, data_dir, name) for name, _ in records.LISTED.values()}
+    for name, rows in events.items():
+        unknown = rows.distinct().join(patient.select(F.col("id").alias("patient_id")), "patient_id", "left_anti")
+        write_new(unknown.select(*rows.columns), table_path(f"{out_dir}/unknown_patient", name))
+    documents = records.patient_documents(patient, events)
+    path, exact = f"{out_dir}/patient_records", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    documents.write.options(**exact, ignoreNullFields=False).json(path)
+    return spark.read.schema(documents.schema).options(**exact).json(path)
+
+
 def calendar_publish(dates: DataFrame, statuses: DataFrame, out_dir: str) -> str:
     """Publish the calendar and the statuses together, or raise and publish neither if either breaks a declared rule.
 

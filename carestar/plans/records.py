@@ -1,10 +1,16 @@
-"""Whole patient records: one timeline per patient, and merging records that were registered twice."""
+"""Whole patient records: timelines, merging records that were registered twice, and one document per patient."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: What a patient's document lists, and the fields of each entry in the order that the list is sorted by.
+LISTED = {
+    "visits": ("encounter", ("encounter_date", "id", "practitioner_id", "status", "reason", "created_at")),
+    "readings": ("observation", ("recorded_at", "id", "encounter_id", "type", "value", "unit")),
+    "prescriptions": ("medication_request", ("created_at", "id", "practitioner_id", "medication_name", "dosage", "status")),
+}
 #: Folders that a stored timeline is spread over, by patient.
 BUCKETS = 64
 
@@ -106,3 +112,20 @@ def record_counts(merged: DataFrame, encounter: DataFrame, observation: DataFram
         counted = (own.distinct() if copies else own).groupBy(F.col("patient_id").alias("id")).agg(F.count(F.lit(1)).alias(name))
         out = out.join(counted, "id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
     return out
+
+
+def patient_documents(patient: DataFrame, events: dict[str, DataFrame]) -> DataFrame:
+    """One row per patient id with the sorted lists of ``LISTED``; ``events`` holds those tables by name.
+
+    Exact copies of a row count once.  Of different patient rows with one id, the one created first counts, then the one
+    with the smallest identifier.  A list without entries is empty.  A document holds all of its patient's entries, so
+    these must fit in one row; everything else is spread by patient.
+    """
+    rest = [c for c in patient.columns if c not in ("id", "created_at", "identifier")]
+    first = F.min(F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "identifier", *rest)).alias("first")
+    out = patient.groupBy("id").agg(first).select(*[F.col(c) if c == "id" else F.col(f"first.{c}").alias(c) for c in patient.columns])
+    for title, (name, fields) in LISTED.items():
+        entries = events[name].distinct().groupBy(F.col("patient_id").alias("id")).agg(
+            F.sort_array(F.collect_list(F.struct(*fields))).alias(title))
+        out = out.join(entries, "id", "left").withColumn(title, F.coalesce(title, F.array().cast(entries.schema[title].dataType)))
+    return out

@@ -135,6 +135,20 @@ def test_generated_shares_follow_the_stored_tables(spark, sf001, patterns):
     assert abs(top(stored) - top(made)) < 0.05
 
 
+def test_rare_values_appear_at_their_share(spark, sf001):
+    stored = {name: read_table(spark, sf001, name) for name in load.CLINICAL}
+    row = F.col("id").cast("long")
+    made_up = spark.range(20_000).select(
+        F.concat(F.lit("r"), "id").alias("id"), F.when(row % 5_000 == 0, "rare").otherwise("common").alias("type"), F.lit("1").alias("value"),
+        F.lit("mg").alias("unit"), F.lit(NOW).cast("timestamp_ntz").alias("recorded_at"), F.lit(None).cast("string").alias("encounter_id"),
+        F.when(row % 200 == 0, "busy").otherwise(F.concat(F.lit("p"), "id")).alias("patient_id"))
+    patterns = generate.learn_patterns(stored | {"observation": made_up})
+    sizes = {"patient": 100_000, "practitioner": 5, "encounter": 5, "observation": 200_000, "medication_request": 5}
+    made = generate.generate_clinical(spark, sizes, patterns)["observation"]
+    assert 15 <= made.where("type = 'rare'").count() <= 75  # 40 expected
+    assert 800 <= made.groupBy("patient_id").count().agg(F.max("count")).first()[0] <= 1_200  # 1,000 expected
+
+
 def test_a_second_batch_from_one_folder_is_stored_too(spark, tmp_path, patterns):
     folder, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     sizes = {"patient": 20, "practitioner": 3, "encounter": 30, "observation": 30, "medication_request": 10}

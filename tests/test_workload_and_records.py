@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from carestar.plans import records, workload
+from carestar.plans import publish, records, workload
 from carestar.sources.scan import read_table
 
 NOW = dt.datetime(2026, 1, 5)
@@ -77,3 +77,22 @@ def test_merged_records_stay_as_they_are_when_merged_again(spark, tmp_path):
     assert again.count() == merged.count()
     assert again.drop("merged_records").exceptAll(merged.drop("merged_records")).isEmpty()
     assert records.surviving_ids(merged).where("old_id != id").isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_exported_records_hold_every_row_of_known_patients(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    documents = {d.id: d for d in publish.patient_record_export(spark, path, str(tmp_path)).collect()}
+    patients = sorted(read_table(spark, path, "patient").collect(), key=lambda p: (p.created_at, p.identifier), reverse=True)
+    assert {key: tuple(d)[:9] for key, d in documents.items()} == {p.id: tuple(p) for p in patients}
+    for title, (name, fields) in records.LISTED.items():
+        rows, unknown = set(read_table(spark, path, name).collect()), 0
+        wanted = {key: [] for key in documents}
+        for row in rows:
+            if row.patient_id in wanted:
+                wanted[row.patient_id].append(tuple(row[f] for f in fields))
+            else:
+                unknown += 1
+        in_order = lambda entries: sorted(entries, key=lambda e: [(False,) if v is None else (True, v) for v in e])
+        assert {key: [tuple(e) for e in d[title]] for key, d in documents.items()} == {k: in_order(v) for k, v in wanted.items()}
+        assert spark.read.parquet(f"{tmp_path}/unknown_patient/{name}.parquet").count() == unknown
