@@ -410,8 +410,8 @@ def visit_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Generation and the nightly refresh -------------------------------------------------------------
 
-def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Generate clinical tables patterned on and as large as those in ``data_dir``, and check them against the rules.
+def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Write clinical tables patterned on and as large as those in ``data_dir`` to ``out_dir``, and check them against the rules.
 
     Returns ``table_name, rows, violations`` per generated table; generated
     tables are valid, so violations are 0.
@@ -420,10 +420,14 @@ def clinical_seed_generate(spark: SparkSession, data_dir: str, seed: int = 42) -
 
     from carestar.sources.generate import generate_clinical, learn_patterns
     from carestar.sources.load import CLINICAL
+    from carestar.sources.scan import table_path
 
     stored = {name: read_table(spark, data_dir, name) for name in CLINICAL}
     sizes = {name: df.count() for name, df in stored.items()}
-    tables = generate_clinical(spark, sizes, learn_patterns(stored), seed=seed)
+    out = out_dir or _scratch(spark, "generated")
+    for name, df in generate_clinical(spark, sizes, learn_patterns(stored), seed=seed).items():
+        df.write.parquet(table_path(out, name))
+    tables = {name: read_table(spark, out, name) for name in CLINICAL}
     violations = quality.union_all(
         quality.row_rule_violations(tables, {quality.NOT_NULL, quality.LENGTH})
         + quality.unique_violations(tables) + quality.reference_violations(tables), spark)
