@@ -64,7 +64,22 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no known words: their hashes in order, where each one's ids begin, how many it has, and all ids."""
+        self.known, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add the ids of new words.  They are kept in arrays, as lists in a dictionary take many times the room."""
+        merged = [self._merge(word) for word in words]
+        sizes = np.fromiter(map(len, merged), np.int32, len(merged))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(merged), np.uint32, sizes.sum()))
 
     def _merge(self, word: str) -> list[int]:
         plain = word.isascii() and word.isprintable()
@@ -84,16 +99,11 @@ class WordEncoder:
         starts, ends = _split(code)
         distinct, first, which = np.unique(run_hashes(code, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        ids = []
-        for key, start, end in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist(), strict=True):
-            found = self.known.get(key)
-            if found is None:
-                found = self.known[key] = self._merge(joined[start:end])
-            ids.append(found)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
-        counts = sizes[which]
+            self._forget()
+        new = np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, "right")
+        self._learn(distinct[new], [joined[start:end] for start, end in zip(starts[first[new]], ends[first[new]], strict=True)])
+        which = np.searchsorted(self.known, distinct)[which]
+        counts = self.sizes[which]
         word_ends = np.append(0, np.cumsum(counts))
-        place = np.arange(word_ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - word_ends[:-1], counts)
-        return flat[place], word_ends[np.searchsorted(starts, limits)]
+        place = np.arange(word_ends[-1]) + np.repeat(self.begins[which] - word_ends[:-1], counts)
+        return self.ids[place], word_ends[np.searchsorted(starts, limits)]

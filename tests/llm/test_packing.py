@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -36,6 +37,21 @@ def test_word_ids_equal_those_of_the_library(vocabulary):
         assert ids[start:end].tolist() == library_ids(vocabulary, text), repr(text)
 
 
+def test_known_words_take_little_memory(vocabulary):
+    content = open(vocabulary, encoding="utf-8").read()
+    encoder = WordEncoder.__wrapped__(content)
+    encoder.encode(["once"])
+    words = [f"{k * 2654435761 % 2**32:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(50_000)]  # made up
+    tracemalloc.start()
+    try:
+        ids, _ = encoder.encode([" ".join(words)])
+        del ids
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * len(words)
+
+
 def test_tournament_tree_finds_the_first_bin_with_room():
     rng = np.random.default_rng(3)
     for _ in range(30):
