@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -21,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.words import cut_before_spaces
+from carestar.llm.words import cut_before_spaces, portions
 
 #: The public split pattern of the vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,8 +111,25 @@ def token_bytes(ids: Column, rank_file: str) -> Column:
     return decoded(ids)
 
 
+def _coder(ranks: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Encode and decode ``doc_id, text`` rows; the results of only a few texts at a time are held."""
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoding(ranks)
+        for batch in batches:
+            done = 0
+            for part in portions(batch["text"]):
+                ids = [encode(text, tokenizer) for text in part]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[done:done + len(part)].to_numpy(),
+                                    "n_tokens": [len(own) for own in ids], "ids": [own.tobytes() for own in ids],
+                                    "decoded": [tokenizer.decode_bytes(own.tolist()) for own in ids]})
+                done += len(part)
+
+    return coded
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` for each row; a null text counts as empty.  Other columns are ignored."""
-    coded = docs.select("doc_id", token_ids(F.col("text"), rank_file).alias("ids"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                        token_bytes(F.col("ids"), rank_file).alias("decoded"))
+    key = docs.schema["doc_id"].dataType
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        _coder(Path(rank_file).read_bytes()), "doc_id string, n_tokens long, ids binary, decoded binary").withColumn(
+        "doc_id", F.col("doc_id").cast(key))

@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,16 @@ def test_quality_model_ranks_unseen_texts(spark):
     assert min(r.score for r in scored if r.good) > 0.7 > max(r.score for r in scored if not r.good)
 
 
+def test_tokens_of_a_large_batch_come_in_parts(ranks):
+    texts = ["some words " * 10_000, None, "more words " * 20_000, "", "last words " * 10_000]
+    batch = pd.DataFrame({"doc_id": list("abcde"), "text": texts})
+    parts = list(bpe._coder(open(ranks, "rb").read())(iter([batch])))
+    assert len(parts) > 1 and max(part["decoded"].str.len().sum() for part in parts) < sum(len(t or "") for t in texts)
+    rows = pd.concat(parts)
+    assert rows["doc_id"].tolist() == list("abcde")
+    assert rows["decoded"].tolist() == [(text or "").encode() for text in texts]
+
+
 def test_token_ids_equal_those_of_the_uncut_text_and_decode_to_it(docs, ranks):
     plain = bpe.encoding(open(ranks, "rb").read())
     for row in bpe.encode_documents(docs, ranks).join(docs.select("doc_id", "text").distinct(), "doc_id").collect():
