@@ -5,9 +5,9 @@ and rule; an empty result means the rule holds.  ``row_key`` is the row's first
 column as text.  Rules that look at one row at a time are evaluated together
 in a single scan per table: every rule contributes a ``when(broken, name)``
 element to an array, which is compacted and exploded.  Key uniqueness counts
-narrow (key, value) pairs (combined map-side) and joins the repeated values
-back, one scan per table for all its keys; a reference check is an anti-join
-against the parent's distinct keys.
+narrow (key, value) pairs and joins the repeated values back, for all keys of a
+table together; a reference check is an anti-join against the parent's distinct
+keys.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.functions.dates import key_to_report_date
+from carestar.operators.spread import spread
 from carestar.sources.schema import SPECS, STATUS_KEYS, STORED_TABLES, TableSpec
 
 NOT_NULL, DOMAIN, CHECK, LENGTH, REFERENCE = "not_null", "domain", "check", "length", "fk"
@@ -73,9 +74,9 @@ def unique_violations(tables: dict[str, DataFrame], taken: dict[str, DataFrame]
 
     Each row emits one narrow ``(rule, key value)`` pair per key (keys with a
     NULL part are not checked); pairs are counted per value and the repeated
-    ones joined back.  Both sides hash the same pairs by ``(rule, value)``, so
-    a table is scanned once for all its keys and only the narrow pairs are
-    shuffled.
+    ones joined back.  Only the narrow pairs are shuffled, over more tasks the
+    more rows there are, and a task holds the different values of its part
+    but not their copies.
     """
     out = []
     for name, df in tables.items():
@@ -93,7 +94,10 @@ def unique_violations(tables: dict[str, DataFrame], taken: dict[str, DataFrame]
         keyed, others = (rows.select(_row_key(t).alias("row_key"), F.explode(F.array_compact(F.array(*pairs))).alias("_k")).select(
             "row_key", F.col("_k.rule").alias("rule"), F.col("_k.value").alias("value"))
             for rows in (df, taken[name] if taken else df))
-        repeated = (keyed.unionByName(others) if taken else keyed).groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+        pairs_in_all = (df.count() + (taken[name].count() if taken else 0)) * len(t.unique)
+        counted = spread(keyed.unionByName(others) if taken else keyed, pairs_in_all, "rule", "value").groupBy("rule", "value").agg(
+            F.count(F.lit(1)).alias("_n"))
+        repeated = counted.where(F.col("_n") > 1).drop("_n").hint("shuffle_hash")
         rows = keyed.join(repeated, ["rule", "value"], "left_semi")
         out.append(rows.select(F.lit(name).alias("table_name"), "rule", "row_key"))
     return out
