@@ -2,8 +2,8 @@
 
 Each row is reduced to narrow tagged entries: the row rules that it breaks, the values that must be unique, the keys that
 other tables may refer to, and its own references.  Once these are stored, one aggregation over the values finds repeated
-keys and references to nothing; the tables themselves are not read again.  A key with very many references costs one
-partial count per task.
+keys and references to nothing; the tables themselves are not read again.  The entries go to more tasks the more there are,
+and a task holds the different values of its part, however many references one of them has.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestar.operators.spread import spread
 from carestar.plans import quality
 from carestar.sources.schema import SPECS, TableSpec
 
@@ -53,9 +54,10 @@ def tagged_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def violations(tagged: DataFrame) -> DataFrame:
     """``table_name, rule, row_key`` of every violation; ``tagged`` should be stored, as it is read twice."""
     is_part = lambda part: F.col("part") == part
-    faults = tagged.where(~is_part(BROKEN)).groupBy("space", "value").agg(
+    named = tagged.where(~is_part(BROKEN))
+    faults = spread(named, named.count(), "space", "value").groupBy("space", "value").agg(
         F.count_if(is_part(KEY)).alias("keys"), F.bool_or(is_part(PARENT)).alias("known"), F.bool_or(is_part(REFERENCE)).alias("asked")
-    ).where("keys > 1 or (asked and not known)").select("space", "value")
+    ).where("keys > 1 or (asked and not known)").select("space", "value").hint("shuffle_hash")
     found = tagged.where(F.col("part").isin(KEY, REFERENCE)).join(faults, ["space", "value"], "left_semi")
     columns = ["table_name", "rule", "row_key"]
     return tagged.where(is_part(BROKEN)).select(*columns).unionByName(found.select(*columns))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators import spread
-from carestar.plans import quality
+from carestar.plans import integrity, quality
 from carestar.sources.schema import SPECS
 
 
@@ -22,3 +22,11 @@ def test_repeated_keys_are_found_over_as_many_tasks_as_the_rows_need(visits):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count(", 45), ") == 2
     assert found.count() == 200 and found.select("row_key").distinct().count() == 100
+
+
+def test_the_report_groups_its_entries_over_as_many_tasks_as_they_need(spark, visits, tmp_path):
+    integrity.tagged_rows({"encounter": visits}).write.parquet(str(tmp_path / "tagged"))
+    found = integrity.violations(spark.read.parquet(str(tmp_path / "tagged")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count(", 45), ") == 2
+    assert found.where("rule = 'unique:id'").count() == 200
