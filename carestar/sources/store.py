@@ -12,12 +12,13 @@ import datetime as _dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carestar.operators.spread import spread
 from carestar.session import scratch_dir
 from carestar.sources.load import CLINICAL, apply_defaults, batch_id, committed_batches, read_committed
-from carestar.sources.scan import conform, table_path
+from carestar.sources.scan import table_path
 from carestar.sources.schema import SPECS, TableSpec
 
 
@@ -33,23 +34,22 @@ def _row_rule(spec: TableSpec) -> Column:
     return F.when(missing, "not_null").when(long, "length")
 
 
-def _rejected_by_others(rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """``id, later_rule`` of rows that are sound by themselves but share an identifier or name a parent that isn't there.
-
-    ``rows`` have different ids.  Only their keys are moved.
-    """
+def _orphans(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame | None:
+    """``id`` of rows that name a parent that isn't there, or nothing if the table has no parents.  Only keys are moved."""
     found = []
-    if "identifier" in spec.names:
-        taken = stored.select("identifier").distinct().withColumn("taken", F.lit(True))
-        first = rows.groupBy("identifier").agg(F.min(F.struct("created_at", "id")).alias("first"))
-        again = rows.select("id", "identifier").join(first, "identifier").join(taken, "identifier", "left").where(
-            F.col("taken") | (F.col("id") != F.col("first.id")))
-        found.append(again.select("id", F.lit("unique").alias("later_rule")))
     for key in spec.foreign_keys:
-        known = parents[key.parent].select(F.col("id").alias(key.column))
-        orphans = rows.select("id", key.column).where(F.col(key.column).isNotNull()).join(known, key.column, "left_anti")
-        found.append(orphans.select("id", F.lit("foreign_key").alias("later_rule")))
-    return reduce(DataFrame.unionByName, found).groupBy("id").agg(F.max("later_rule").alias("later_rule"))
+        if key.column in rows.columns:
+            known = parents[key.parent].select(F.col("id").alias(key.column))
+            found.append(rows.select("id", key.column).where(F.col(key.column).isNotNull()).join(known, key.column, "left_anti").select("id"))
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
+def _taken_identifiers(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``id`` of rows whose identifier a stored row or an earlier one of ``rows`` has.  ``rows`` have different ids."""
+    taken = stored.select("identifier").distinct().withColumn("taken", F.lit(True))
+    first = rows.groupBy("identifier").agg(F.min(F.struct("created_at", "id")).alias("first"))
+    return rows.select("id", "identifier").join(first, "identifier").join(taken, "identifier", "left").where(
+        F.col("taken") | (F.col("id") != F.col("first.id"))).select("id")
 
 
 def _kept(df: DataFrame, name: str) -> DataFrame:
@@ -62,17 +62,28 @@ def checked_rows(df: DataFrame, name: str, stored: DataFrame, parents: dict[str,
     """The new rows of one table with the first ``rule`` that rejects each, or none.
 
     Exact copies count once, and rows that are stored already are left out.  ``parents`` holds the tables that the rows
-    may refer to.
+    may refer to.  Whole rows are moved once, by id: copies, rows that share an id and the ids of orphans meet there.
     """
     spec = SPECS[name]
     given = _given(df, spec)
-    new = conform(apply_defaults(given.subtract(stored.select(given.columns)), spec, now), spec)
-    shared = (new.select("id").unionByName(stored.select("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-              .where("n > 1 and id is not null").select("id", F.lit("unique").alias("shared")))
-    tagged = _kept(new.join(shared, "id", "left").withColumn("rule", F.coalesce(_row_rule(spec), "shared")).drop("shared"),
-                   f"checked-{name}")
-    later = _kept(_rejected_by_others(tagged.where("rule is null"), spec, stored, parents), f"rejected-{name}")
-    return tagged.join(later, "id", "left").withColumn("rule", F.coalesce("rule", "later_rule")).select(*spec.names, "rule")
+    if "id" not in given.columns:
+        given = _kept(given.subtract(stored.select(given.columns)).withColumn("id", F.expr("uuid()")), f"numbered-{name}")
+    columns = given.columns
+    both = given.withColumn("old", F.lit(False)).unionByName(stored.select(*columns, F.lit(True).alias("old")))
+    count = both.count()
+    rows = spread(both, count, "id").groupBy(*columns).agg(F.bool_or("old").alias("old")).withColumn(
+        "shared", F.count(F.lit(1)).over(Window.partitionBy("id")) > 1).where(~F.col("old"))
+    orphans = _orphans(given, spec, parents)
+    if orphans is None:
+        rows = rows.withColumn("orphan", F.lit(None).cast("boolean"))
+    else:
+        rows = rows.join(spread(orphans, count, "id").distinct().withColumn("orphan", F.lit(True)).hint("shuffle_hash"), "id", "left")
+    rule = F.coalesce(_row_rule(spec), F.when(F.col("shared"), "unique"), F.when(F.col("orphan"), "foreign_key"))
+    tagged = _kept(apply_defaults(rows, spec, now, ["shared", "orphan"]).select(*spec.names, rule.alias("rule")), f"checked-{name}")
+    if "identifier" not in spec.names:
+        return tagged
+    again = _kept(_taken_identifiers(tagged.where("rule is null"), stored).withColumn("again", F.lit("unique")), f"rejected-{name}")
+    return tagged.join(again, "id", "left").select(*spec.names, F.coalesce("rule", "again").alias("rule"))
 
 
 def store_load(spark: SparkSession, batch: dict[str, DataFrame], store: str, batch_key: str, now: _dt.datetime) -> DataFrame:

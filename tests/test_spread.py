@@ -1,10 +1,13 @@
-"""Integrity checks spread their rows over more tasks as tables grow.  All rows are made up for the tests."""
+"""Integrity checks and loads spread their rows over more tasks as tables grow.  All rows are made up for the tests."""
+
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators import spread
 from carestar.plans import integrity, quality
+from carestar.sources import store
 from carestar.sources.schema import SPECS
 
 
@@ -30,3 +33,13 @@ def test_the_report_groups_its_entries_over_as_many_tasks_as_they_need(spark, vi
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count(", 45), ") == 2
     assert found.where("rule = 'unique:id'").count() == 200
+
+
+def test_a_load_moves_whole_rows_once(spark, visits, monkeypatch):
+    plans, kept = [], store._kept
+    monkeypatch.setattr(store, "_kept", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df, name))
+    known = {name: spark.createDataFrame([("p1",)], "id string") for name in ("patient", "practitioner")}
+    empty = spark.createDataFrame([], SPECS["encounter"].schema)
+    rows = store.checked_rows(visits, "encounter", empty, known, dt.datetime(2026, 3, 1))
+    assert rows.where("rule = 'unique'").count() == 200 and rows.where("rule is null").count() == 700
+    assert len(plans) == 1 and plans[0].count("Exchange hashpartitioning(id") == 2  # the rows, and the ids of orphans
