@@ -8,20 +8,26 @@ recursion over the whole text, however long, and gives the exact log-likelihood.
 
 Word counts cover every training word.  The most frequent ones, a bounded table, travel to the tasks; the others are
 joined by word.
+
+Texts are split and looked up once, a few megabytes at a time and in Arrow's arrays, so that a task's memory depends
+neither on the number of texts nor on one Python object for each word.  Training and scoring both read the stored symbols.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.llm.storage import stored
 
@@ -34,36 +40,74 @@ CLASSES = 1_000
 SYMBOL = "<u2"
 #: Words whose counts travel to the tasks.
 FREQUENT = 200_000
+#: Bytes of text that a task splits at once; a longer text stays whole.
+PORTION = 4 << 20
+#: Rows of word counts that a task gathers before it hands them on.
+COUNTED = 1_000_000
 #: Training cuts texts into runs of so many tokens, so that many advance at once; scoring never cuts.
 TRAINING_RUN = 64
 #: Tokens that a matrix of runs holds.
 TRAINING_TOKENS = 1 << 18
 
 
+def token_lists(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each text has, and those of all texts in order.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, and the end mark; a null text has only the latter.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten().cast(pa.binary())
+    full = np.flatnonzero(pc.binary_length(words))
+    begins = np.concatenate(([0], np.cumsum(pc.list_value_length(split))))
+    lengths = np.diff(np.searchsorted(full, begins)) + 1
+    order, inner = np.full(lengths.sum(), len(words), np.int32), np.ones(lengths.sum(), bool)
+    inner[np.cumsum(lengths) - 1] = False
+    order[inner] = full
+    return lengths, pa.concat_arrays([words, pa.array([END])]).take(pa.array(order))
+
+
 def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case, and the end mark; a null text has only the latter."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+    """The tokens of one text."""
+    return token_lists(pa.array([text], pa.string()))[1].to_pylist()
 
 
-def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter[bytes] = Counter()
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PORTION`` bytes of text; at the end, memory that Arrow holds in reserve is freed."""
     for batch in batches:
-        for text in batch["text"]:
-            counts.update(tokens(text))
-            if len(counts) > 500_000:
-                yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                counts.clear()
-    yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": list(counts.values())}).astype({"n": "int64"})
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0))
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends // PORTION)) + 1, len(batch)]):
+            if stop > start:
+                yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
+
+
+def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged() -> Iterator[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        return iter(sums.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches(max_chunksize=100_000))
+
+    held: list[pa.RecordBatch] = []
+    for batch in _portions(batches):
+        counts = pc.value_counts(token_lists(batch["text"])[1])
+        held.append(pa.RecordBatch.from_arrays(counts.flatten(), ["word", "n"]))
+        if sum(map(len, held)) > COUNTED:
+            yield from merged()
+            held.clear()
+    if held:
+        yield from merged()
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts of ``docs``, stored."""
-    counted = docs.select("text").mapInPandas(_count_partition, "word binary, n long")
+    counted = docs.select("text").mapInArrow(_count_partition, "word binary, n long")
     return stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def _class_of(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % CLASSES
+def _classes(words: pa.Array) -> np.ndarray:
+    """The class of each word, by its last three bytes."""
+    last = pc.binary_slice(words, -3).dictionary_encode()
+    classes = np.array([zlib.crc32(letters) % CLASSES for letters in last.dictionary.to_pylist()], np.int64)
+    return classes[last.indices]
 
 
 @dataclass
@@ -72,47 +116,72 @@ class Vocabulary:
 
     total: int
     distinct: int
-    words: list[bytes]
+    words: pa.Array
     counts: np.ndarray
     class_weight: np.ndarray
 
-    @cached_property
-    def places(self) -> dict[bytes, int]:
-        return {word: k for k, word in enumerate(self.words)}
-
-    @cached_property
-    def symbols(self) -> np.ndarray:
-        """Symbol of each frequent word: itself, or from place ``WORDS`` on its class."""
-        return np.array([k if k < WORDS else WORDS + _class_of(word) for k, word in enumerate(self.words)], np.int64)
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Symbols of the text's tokens, the places of its frequent words, and its other words."""
-        own = tokens(text)
-        get = self.places.get
-        place = np.array([get(word, -1) for word in own])
-        other = [own[k] for k in np.flatnonzero(place < 0)]
-        symbols = self.symbols[place] if len(self.symbols) else np.zeros(len(own), np.int64)
-        symbols[place < 0] = [WORDS + _class_of(word) for word in other]
-        return symbols, place[place >= 0], other
-
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    words = [bytes(word) for word in top["word"]]
+    seen = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    enough = seen["n"][seen["words"].cumsum() >= FREQUENT]
+    top = (counts.where(F.col("n") >= int(enough.max() if len(enough) else 0))  # so that few words are sorted
+           .orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().combine_chunks())
+    words = pa.concat_arrays([pa.array([], pa.binary()), *top["word"].chunks])
     ranked = counts.join(F.broadcast(counts.sparkSession.createDataFrame(
-        pd.DataFrame({"word": pd.Series(words[:WORDS], dtype=object)}), "word binary")), "word", "left_anti")
+        pa.table({"word": words[:WORDS]}), "word binary")), "word", "left_anti")
 
-    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros(CLASSES)
         for batch in batches:
-            weight += np.bincount([_class_of(word) for word in batch["word"]], batch["n"] + 1, CLASSES)
-        yield pd.DataFrame({"class": range(CLASSES), "weight": weight})
+            weight += np.bincount(_classes(batch["word"]), batch["n"].to_numpy() + 1, CLASSES)
+        yield pa.RecordBatch.from_pydict({"class": np.arange(CLASSES, dtype="int32"), "weight": weight})
 
     weight = np.ones(CLASSES)
-    for row in ranked.mapInPandas(classes, "class int, weight double").groupBy("class").agg(F.sum("weight")).collect():
+    for row in ranked.mapInArrow(classes, "class int, weight double").groupBy("class").agg(F.sum("weight")).collect():
         weight[row[0]] += row[1]
-    return Vocabulary(total, distinct, words, top["n"].to_numpy(float), weight)
+    return Vocabulary(int((seen["n"] * seen["words"]).sum()), int(seen["words"].sum()), words,
+                      top["n"].to_numpy().astype(float), weight)
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of each row and its text as symbols, stored, with all that scoring needs to know of its words.
+
+    ``n_known`` and ``base_score`` cover the frequent words, ``others`` has the rest; ``within`` is the log10 share that
+    the words have of their classes, without the counts of ``others``.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Place -1, the last of each table, stands for the other words.
+        log_counts, log_classes = np.append(np.log10(vocabulary.counts + 1), 0), np.log10(vocabulary.class_weight)
+        log_total = np.log10(vocabulary.total + vocabulary.distinct + 1)
+        places = np.arange(len(vocabulary.words))
+        table = np.append(np.where(places < WORDS, places, WORDS + _classes(vocabulary.words)), 0)
+        for batch in _portions(batches):
+            lengths, own = token_lists(batch["text"])
+            begins = np.cumsum(lengths) - lengths
+            place = pc.fill_null(pc.index_in(own, vocabulary.words), -1).to_numpy()
+            symbols, logs, other = table[place], log_counts[place], place < 0
+            others = own.filter(pa.array(other))
+            symbols[other] = WORDS + _classes(others)
+            within, classed = np.zeros(len(own)), symbols >= WORDS
+            within[classed] = logs[classed] - log_classes[symbols[classed] - WORDS]
+            rare = np.add.reduceat(other, begins, dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({name: batch[name] for name in ("row", *keep)} | {
+                "symbols": _cut(symbols.astype(SYMBOL), lengths), "n_tokens": lengths, "n_known": lengths - rare,
+                "base_score": np.add.reduceat(logs, begins) - lengths * log_total, "within": np.add.reduceat(within, begins),
+                "others": pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype("int32"), others)})
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), *keep, "text")
+    schema = T.StructType([field for field in rows.schema if field.name != "text"])
+    for name, kind in (("symbols", T.BinaryType()), ("n_tokens", T.LongType()), ("n_known", T.LongType()),
+                       ("base_score", T.DoubleType()), ("within", T.DoubleType()), ("others", T.ArrayType(T.BinaryType()))):
+        schema = schema.add(name, kind)
+    return stored(rows.mapInArrow(encoded, schema), "symbols")
+
+
+def _cut(symbols: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The symbols of all texts as one binary value for each text."""
+    ends = np.append(0, np.cumsum(lengths) * symbols.itemsize).astype("int32")
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(symbols)])
 
 
 @dataclass
@@ -141,7 +210,7 @@ class HiddenMarkov:
         logs = np.zeros(len(texts))
         state = np.broadcast_to(self.start, (len(texts), len(self.start)))
         for step, n in enumerate(active):
-            state = (state[:n] @ self.moves if step else state[:n]) * self.emits[flat[begins[:n] + step]]
+            state = (state[:n] @ self.moves if step else state[:n]) * np.take(self.emits, flat[begins[:n] + step], axis=0)
             scale = state.sum(axis=1)
             logs[:n] += np.log(scale)
             state = state / scale[:, None]
@@ -152,7 +221,7 @@ class HiddenMarkov:
     def expected_counts(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, transition and emission counts over a matrix of equally long symbol runs, one in each row."""
         symbols = runs.T.ravel().astype(np.int64)
-        emitted = self.emits.astype(np.float32)[symbols].reshape(*runs.T.shape, -1)
+        emitted = np.take(self.emits.astype(np.float32), symbols, axis=0).reshape(*runs.T.shape, -1)
         ahead, onward = self.moves.astype(np.float32), np.ascontiguousarray(self.moves.T, np.float32)
         ones = np.ones((len(self.start), 1), np.float32)
         forward, scales = np.empty_like(emitted), np.empty((*runs.T.shape, 1), np.float32)
@@ -163,13 +232,15 @@ class HiddenMarkov:
             state /= scales[step]
         emitted /= scales
         moves, backward = np.zeros_like(self.moves), np.ones(emitted.shape[1:], np.float32)
+        chances = np.empty((len(self.start), *runs.T.shape), np.float32)
         for step in range(len(emitted) - 1, -1, -1):
             reached = emitted[step] * backward
             forward[step] *= backward  # now the chance of each state at this step
+            chances[:, step] = forward[step].T
             if step:
                 moves += forward[step - 1].T @ reached * self.moves
                 backward = reached @ onward
-        emits = np.stack([np.bincount(symbols, forward[:, :, k].ravel(), len(self.emits)) for k in range(len(self.start))], 1)
+        emits = np.stack([np.bincount(symbols, chance.ravel(), len(self.emits)) for chance in chances], 1)
         return forward[0].sum(axis=0), moves, emits
 
 
@@ -182,7 +253,7 @@ def _runs(texts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         while len(text):
             while size > len(text):
                 size //= 2
-            whole = len(text) // size * size
+            whole = min(len(text), TRAINING_TOKENS) // size * size
             held.setdefault(size, []).append(text[:whole].reshape(-1, size))
             text = text[whole:]
             waiting[size] += whole
@@ -201,25 +272,20 @@ def _summed(model: HiddenMarkov, texts: Iterator[np.ndarray]) -> list[np.ndarray
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, passes: int = 17, seed: int = 5) -> HiddenMarkov:
-    """Baum-Welch from random emissions, in ``passes`` over all texts; the first ones part the states."""
+    """Baum-Welch from random emissions, in ``passes`` over all texts; the first ones part the states.
+
+    ``docs`` has the texts or, without a column ``text``, what ``encode_texts`` made of them.
+    """
     rng = np.random.default_rng(seed)
     size = WORDS + CLASSES
     model = HiddenMarkov.from_counts(np.ones(STATES), np.ones((STATES, STATES)) + 20 * np.eye(STATES),
                                      rng.gamma(1.0, 1.0, (size, STATES)))
-    coded = stored(docs.select("text").mapInPandas(_encoder(vocabulary), "symbols binary"), "symbols")
+    coded = (encode_texts(docs, vocabulary, keep=()) if "text" in docs.columns else docs).select("symbols")
     for _ in range(passes):
         model = _one_pass(coded, model)
     return model
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"symbols": [vocabulary.encode(text)[0].astype(SYMBOL).tobytes() for text in batch["text"]]})
-
-    return encoded
-
-
 def _one_pass(coded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     """Expected counts of each partition, summed by row of the three matrices laid on end."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -239,31 +305,22 @@ def _one_pass(coded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
 def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for each row of ``docs``.
 
-    ``score`` is the model's log10 probability of the text, ``base_score`` that of counts plus one for each word on its
-    own.  Words that the training texts lack count as seen zero times.
+    ``docs`` has the texts or, without a column ``text``, what ``encode_texts`` made of them.  ``score`` is the model's log10
+    probability of the text, ``base_score`` that of counts plus one for each word on its own.  Words that the training texts
+    lack count as seen zero times.
     """
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        log_counts, log_classes = np.log10(vocabulary.counts + 1), np.log10(vocabulary.class_weight)
-        log_total = np.log10(vocabulary.total + vocabulary.distinct + 1)
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2_000):
-                part = batch.iloc[start:start + 2_000]
-                coded = [vocabulary.encode(text) for text in part["text"]]
-                logs = model.log_likelihoods([symbols for symbols, _, _ in coded]) / np.log(10)
-                within = [log_counts[places[places >= WORDS]].sum() - log_classes[symbols[symbols >= WORDS] - WORDS].sum()
-                          for symbols, places, _ in coded]
-                yield pd.DataFrame({
-                    "row": part["row"], "doc_id": part["doc_id"], "n_tokens": [len(symbols) for symbols, _, _ in coded],
-                    "n_known": [len(places) for _, places, _ in coded],
-                    "base_score": [log_counts[places].sum() - len(symbols) * log_total for symbols, places, _ in coded],
-                    "score": logs + within, "others": [other for _, _, other in coded]})
-
-    part = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(
-        scored, "row long, doc_id string, n_tokens long, n_known long, base_score double, score double, others array<binary>")
-        .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "partial-scores")
-    rare = (part.select("row", F.explode("others").alias("word")).join(counts, "word")
+            if len(batch):
+                logs = model.log_likelihoods([np.frombuffer(text, SYMBOL) for text in batch["symbols"].to_pylist()])
+                yield batch.drop_columns(["symbols"]).append_column("score", pa.array(logs / np.log(10)))
+
+    coded = encode_texts(docs, vocabulary) if "text" in docs.columns else docs
+    part = coded.drop("others")
+    part = part.mapInArrow(scored, part.drop("symbols").schema.add("score", "double"))
+    rare = (coded.select("row", F.explode("others").alias("word")).join(counts, "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts")))
     more = F.coalesce("log_counts", F.lit(0.0))
-    return part.drop("others").join(rare, "row", "left").select(
+    return part.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        (F.col("base_score") + more).alias("base_score"), (F.col("score") + F.col("within") + more).alias("score"))

@@ -78,10 +78,11 @@ def exact_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, path: str) -> DataFrame:
     """Log-probability of every document under a language model learned from six sevenths of them."""
     docs = read(spark, path, "documents")
-    training = docs.where(_fold(7) != 2)
-    counts = hidden_markov.word_counts(training)
+    counts = hidden_markov.word_counts(docs.where(_fold(7) != 2))
     vocabulary = hidden_markov.learn_vocabulary(counts)
-    scored = hidden_markov.score_texts(docs, counts, vocabulary, hidden_markov.train(training, vocabulary))
+    coded = hidden_markov.encode_texts(docs, vocabulary)
+    model = hidden_markov.train(coded.where(_fold(7) != 2), vocabulary)
+    scored = hidden_markov.score_texts(coded, counts, vocabulary, model)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
 

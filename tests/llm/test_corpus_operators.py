@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -341,6 +342,24 @@ def test_every_training_pass_covers_all_texts(spark, monkeypatch):
     assert len(seen) > 2 and seen[1:] == pytest.approx([vocabulary.total] * (len(seen) - 1), rel=1e-3)
 
 
+def test_training_holds_a_bounded_part_of_a_long_text():
+    text = np.arange(3_000_001, dtype=np.uint32)
+    runs = list(hidden_markov._runs(iter([text, text[:5]])))
+    assert max(part.size for part in runs) <= 2 * hidden_markov.TRAINING_TOKENS
+    assert np.array_equal(np.sort(np.concatenate([part.ravel() for part in runs])), np.sort(np.concatenate([text, text[:5]])))
+
+
+def test_batches_are_split_into_the_words_of_each_text():
+    rng = random.Random(2)
+    texts = [*("".join(rng.choices("aB \t\n\x0b\x0c\r\x1c\x85\xa0\u2003É日Z\x00", k=k % 12)) for k in range(2_000)), None]
+    expected = [[*(text or "").encode().lower().split(), hidden_markov.END] for text in texts]
+    lengths, words = hidden_markov.token_lists(pa.array(texts))
+    assert lengths.tolist() == list(map(len, expected)) and words.to_pylist() == sum(expected, [])
+    batch = pa.record_batch({"text": ["x" * hidden_markov.PORTION, None, *"ab", "y" * hidden_markov.PORTION, "c"]})
+    parts = list(hidden_markov._portions(iter([batch, batch[:0]])))
+    assert [len(part) for part in parts] == [4, 2] and [x for part in parts for x in part["text"].to_pylist()] == batch["text"].to_pylist()
+
+
 def test_an_archive_that_starts_with_a_long_page_has_a_dictionary():
     records = [made_text(1, 400_000).encode(), *(f"<html><head><title>{made_text(k, 3)}</title></head><body class='page'>".encode() * 2
                                                   for k in range(2000))]
