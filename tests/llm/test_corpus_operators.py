@@ -391,3 +391,27 @@ def test_pipeline_runs_over_the_tables(spark):
         assert stage(spark, docs, path).columns == docs.columns, name
     out = corpus_pipeline.run(spark, path)
     assert 0 < out.count() < docs.count()
+
+
+def test_pipeline_stages_pass_texts_to_python_in_small_batches(spark):
+    texts = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ka to "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [batch["text"].str.len().sum()]})
+
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING, None)
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+    try:
+        for _, stage in corpus_pipeline.STAGES[1:2] + corpus_pipeline.STAGES[4:]:
+            spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+            stage(spark, texts.limit(5), "")
+            found = [r.n for r in texts.mapInPandas(sizes, "n long").collect()]
+            assert sum(found) == 18_000_000 and max(found) < 5_000_000
+        spark.conf.set(corpus_pipeline.BATCH_SETTING, "1000000")
+        corpus_pipeline.tokenize(spark, texts, "")
+        assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == "1000000"
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+        if before is not None:
+            spark.conf.set(corpus_pipeline.BATCH_SETTING, before)
